@@ -63,8 +63,9 @@ def assert_same(df, con, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_duck(con, sql, cols)
     if got != want:
-        extra = [r for r in got if r not in set(want)][:5]
-        missing = [r for r in want if r not in set(got)][:5]
+        want_set, got_set = set(want), set(got)
+        extra = [r for r in got if r not in want_set][:5]
+        missing = [r for r in want if r not in got_set][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                              f"unexpected {extra}; missing {missing}")
 
