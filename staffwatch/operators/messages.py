@@ -50,6 +50,16 @@ def decode_records(feed: DataFrame) -> DataFrame:
     return out.select(*MESSAGE_COLUMNS, reason.alias("reason"))
 
 
+def by_record(feed: DataFrame) -> DataFrame:
+    """Hash-partition raw records by (partition, offset).
+
+    This is the one shuffle of the message table: decoding then runs spread over all
+    tasks (a topic partition's file may be a single split), the deduplication finds its
+    rows already co-located, and the later per-message steps keep the partitioning.
+    """
+    return feed.select(*RECORD_KEY, "ts", "payload").repartition(*RECORD_KEY)
+
+
 def unique_records(df: DataFrame) -> DataFrame:
     """One row per (partition, offset); redeliveries are identical rows."""
     return df.dropDuplicates(RECORD_KEY)
@@ -58,16 +68,16 @@ def unique_records(df: DataFrame) -> DataFrame:
 def parse_messages(feed: DataFrame) -> DataFrame:
     """Usable, distinct messages: a JSON object with two numeric ids that differ.
 
-    Redeliveries are identical rows, so unusable records are dropped before the
-    deduplicating shuffle rather than after it.
+    The usability filter runs after the deduplication: placed before it, Catalyst would
+    push it beneath the decoding projection and decode each payload several times.
     """
-    decoded = decode_records(feed).where(F.col("reason").isNull())
-    return unique_records(decoded.select(*MESSAGE_COLUMNS))
+    decoded = unique_records(decode_records(by_record(feed)))
+    return decoded.where(F.col("reason").isNull()).select(*MESSAGE_COLUMNS)
 
 
 def message_quarantine(feed: DataFrame) -> DataFrame:
-    decoded = decode_records(feed).where(F.col("reason").isNotNull())
-    return unique_records(decoded.select(*RECORD_KEY, "ts", "reason"))
+    decoded = unique_records(decode_records(by_record(feed)))
+    return decoded.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "ts", "reason")
 
 
 def lexicon(words: DataFrame) -> DataFrame:
