@@ -12,6 +12,7 @@ from staffwatch.operators import headcount
 from staffwatch.operators import strikes as ops
 from staffwatch.operators import timeframes
 from staffwatch.plans import messages, workforce
+from staffwatch.session import work_root
 
 UTC = dt.timezone.utc
 LEDGER_AS_OF = dt.datetime(2025, 7, 1, tzinfo=UTC)
@@ -22,12 +23,24 @@ TIMELINE_FIRST, TIMELINE_LAST = dt.datetime(2024, 2, 1, tzinfo=UTC), LEDGER_AS_O
 ROLLING_DAYS = 30
 
 
+def strike_events(spark: SparkSession, root: str) -> DataFrame:
+    """One strike per flagged message, written once to the shared checkpoint folder.
+
+    Every ledger reads the strikes several times (members, counts, numbering); the
+    checkpoint keeps message decoding and flagging to one pass and cuts the lineage, so a
+    lost executor does not send the ledger back to the raw topic.
+    """
+    work_root(spark)
+    return ops.strike_events(messages.flagged(spark, root)).checkpoint()
+
+
 def strikes(spark: SparkSession, root: str) -> DataFrame:
-    return ops.strike_log(messages.flagged(spark, root))
+    """The numbered strike log."""
+    return ops.number_strikes(strike_events(spark, root))
 
 
 def monthly(spark: SparkSession, root: str, as_of=LEDGER_AS_OF) -> DataFrame:
-    return ops.monthly_ledger(workforce.history(spark, root), strikes(spark, root), as_of)
+    return ops.monthly_ledger(workforce.history(spark, root), strike_events(spark, root), as_of)
 
 
 def ledger_seed(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +52,7 @@ def strike_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strike_accrual(spark: SparkSession, root: str) -> DataFrame:
-    return ops.accrual_ledger(workforce.history(spark, root), strikes(spark, root))
+    return ops.accrual_ledger(workforce.history(spark, root), strike_events(spark, root))
 
 
 def strike_ledger_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +60,7 @@ def strike_ledger_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strike_ledger_rolling(spark: SparkSession, root: str) -> DataFrame:
-    return ops.rolling_ledger(workforce.history(spark, root), strikes(spark, root),
+    return ops.rolling_ledger(workforce.history(spark, root), strike_events(spark, root),
                               LEDGER_AS_OF, ROLLING_DAYS)
 
 
@@ -66,7 +79,7 @@ def ledger_snapshot_daily(spark: SparkSession, root: str) -> DataFrame:
 def salary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """The 07:00 ledger of the day before applying that day's salary changes."""
     before_history = workforce.history(spark, root, RECONCILE_DAY - dt.timedelta(days=1))
-    before = ops.monthly_ledger(before_history, strikes(spark, root), RECONCILE_AT)
+    before = ops.monthly_ledger(before_history, strike_events(spark, root), RECONCILE_AT)
     changes = timeframes.salary_changes(workforce.timeframe_feed(spark, root)).where(
         F.col("landed_on") == lit_date(RECONCILE_DAY))
     return ops.reconcile_salaries(before, changes)
@@ -85,7 +98,7 @@ def employee_profile(spark: SparkSession, root: str) -> DataFrame:
     history = workforce.history(spark, root)
     emps = workforce.employee_load(spark, root)
     current = ops.active_salaries(history)
-    ledger = ops.monthly_ledger(history, strikes(spark, root), LEDGER_AS_OF).select(
+    ledger = ops.monthly_ledger(history, strike_events(spark, root), LEDGER_AS_OF).select(
         "emp_id", F.col("active_salary").alias("_active"), F.col("strike_cnt").alias("_cnt"),
         F.col("status").alias("_status"), F.lit(True).alias("_in_ledger"))
     j = emps.join(current, "emp_id", "left").join(ledger, "emp_id", "left")
@@ -110,7 +123,7 @@ def payroll_deduction_by_designation(spark: SparkSession, root: str) -> DataFram
 def headcount_net_of_deactivation(spark: SparkSession, root: str) -> DataFrame:
     history = workforce.history(spark, root)
     report = headcount.active_by_designation(history)
-    inactive = ops.monthly_ledger(history, strikes(spark, root), LEDGER_AS_OF).where(
+    inactive = ops.monthly_ledger(history, strike_events(spark, root), LEDGER_AS_OF).where(
         F.col("status") == "INACTIVE").select("emp_id")
     deactivated = (ops.active_salaries(history).join(inactive, "emp_id", "left_semi")
                    .groupBy("designation").agg(F.count(F.lit(1)).alias("deactivated")))
@@ -122,7 +135,7 @@ def headcount_net_of_deactivation(spark: SparkSession, root: str) -> DataFrame:
 
 def placeholder_senders(spark: SparkSession, root: str) -> DataFrame:
     active = ops.active_salaries(workforce.history(spark, root)).select("emp_id")
-    return (strikes(spark, root).join(active, "emp_id", "left_anti")
+    return (strike_events(spark, root).join(active, "emp_id", "left_anti")
             .groupBy("emp_id").agg(F.count(F.lit(1)).alias("strikes"),
                                    F.min("strike_time").alias("first_strike"),
                                    F.max("strike_time").alias("last_strike")))
