@@ -17,9 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwatch.functions.dates import (MICROS_PER_DAY, as_utc, lit_utc, month_index,
-                                        month_index_of_ts, month_start_of_index, utc_date,
-                                        utc_midnight)
+from staffwatch.functions.dates import (MICROS_PER_DAY, as_utc, lit_utc, month_index_of_ts,
+                                        month_start_of_index, utc_date, utc_midnight)
 from staffwatch.functions.salary import (DEACTIVATION_STRIKES, LADDER_COLUMNS, gross_up_sql,
                                          ladder_columns)
 from staffwatch.operators.messages import flagged_only
@@ -101,8 +100,13 @@ def seed_ledger(history: DataFrame) -> DataFrame:
     return active.select("*", *ladder_columns()).select(LEDGER_COLUMNS)
 
 
+def _ts(as_of) -> F.Column:
+    """A point in time as a timestamp column: a Column as is, else a UTC literal."""
+    return as_of if isinstance(as_of, F.Column) else lit_utc(as_utc(as_of))
+
+
 def _until(strikes: DataFrame, as_of) -> DataFrame:
-    return strikes if as_of is None else strikes.where(F.col("strike_time") <= lit_utc(as_utc(as_of)))
+    return strikes if as_of is None else strikes.where(F.col("strike_time") <= _ts(as_of))
 
 
 # --- no cooldown --------------------------------------------------------------------------
@@ -135,16 +139,25 @@ def monthly_trajectory(strikes: DataFrame, as_of=None) -> DataFrame:
     deactivation, plus deact_m / deact_no: the month and strike number of the strike that
     first brings the count to 10, null if none.
     """
-    s = _until(strikes, as_of).withColumn("m", month_index_of_ts("strike_time"))
+    return trajectory_from_months(strikes_per_month(_until(strikes, as_of)), as_of)
+
+
+def strikes_per_month(strikes: DataFrame) -> DataFrame:
+    """Strikes per (employee, month index), and how many fell exactly on the month start."""
+    s = strikes.withColumn("m", month_index_of_ts("strike_time"))
     start_ts = utc_midnight(month_start_of_index(F.col("m")))
-    per_month = s.groupBy("emp_id", "m").agg(
+    return s.groupBy("emp_id", "m").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("strike_time") == start_ts).alias("n_at_start"))
+
+
+def trajectory_from_months(per_month: DataFrame, as_of=None) -> DataFrame:
+    """The monthly trajectory from strike counts per (employee, month); see above."""
     span = per_month.groupBy("emp_id").agg(F.min("m").alias("m0"), F.max("m").alias("m_last"))
     if as_of is None:
         end_m = F.col("m_last")
     else:
-        end_m = F.greatest(F.col("m_last"), month_index(F.lit(as_utc(as_of).date())))
+        end_m = F.greatest(F.col("m_last"), month_index_of_ts(_ts(as_of)))
     grid = span.select("emp_id", F.explode(F.sequence("m0", end_m)).alias("m"),
                        F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("n_at_start"))
     months = (grid.unionByName(per_month).groupBy("emp_id", "m")
@@ -170,7 +183,11 @@ def monthly_trajectory(strikes: DataFrame, as_of=None) -> DataFrame:
 
 def monthly_counts(strikes: DataFrame, as_of) -> DataFrame:
     """Live count and status at ``as_of`` under the monthly cooldown."""
-    traj = monthly_trajectory(strikes, as_of)
+    return monthly_counts_from_months(strikes_per_month(_until(strikes, as_of)), as_of)
+
+
+def monthly_counts_from_months(per_month: DataFrame, as_of) -> DataFrame:
+    traj = trajectory_from_months(per_month, as_of)
     total = F.sum("n").over(Window.partitionBy("emp_id"))
     last = traj.select("*", total.alias("_total"),
                        F.max("m").over(Window.partitionBy("emp_id")).alias("_end_m"))
@@ -229,9 +246,17 @@ def rolling_counts(strikes: DataFrame, as_of, days: int = 30) -> DataFrame:
     ``rangeBetween(unboundedPreceding, -days)`` find the first day the count reaches 10, and
     the deactivating strike's number is the expired count plus 10.
     """
-    s = _until(strikes, as_of)
+    return rolling_counts_from_days(strikes_per_day(_until(strikes, as_of)), as_of, days)
+
+
+def strikes_per_day(strikes: DataFrame) -> DataFrame:
+    """Strikes per (employee, UTC day number)."""
     day = F.floor(F.unix_micros("strike_time") / F.lit(MICROS_PER_DAY))
-    per_day = s.groupBy("emp_id", day.alias("dn")).agg(F.count(F.lit(1)).alias("n"))
+    return strikes.groupBy("emp_id", day.alias("dn")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def rolling_counts_from_days(per_day: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Live count and status at ``as_of`` from strike counts per (employee, day)."""
     w = Window.partitionBy("emp_id").orderBy("dn")
     cum = F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0))
     expired = F.coalesce(F.sum("n").over(w.rangeBetween(Window.unboundedPreceding, -days)), F.lit(0))
@@ -241,7 +266,7 @@ def rolling_counts(strikes: DataFrame, as_of, days: int = 30) -> DataFrame:
     t = t.withColumn("_hit", hit)
     deact_no = F.max(F.when(F.col("dn") == F.col("_hit"),
                             F.col("expired") + F.lit(DEACTIVATION_STRIKES))).over(everyone)
-    asof_dn = F.floor(F.unix_micros(lit_utc(as_utc(as_of))) / F.lit(MICROS_PER_DAY))
+    asof_dn = F.floor(F.unix_micros(_ts(as_of)) / F.lit(MICROS_PER_DAY))
     live = F.sum(F.when(F.col("dn") > asof_dn - F.lit(days), F.col("n")).otherwise(F.lit(0))).over(everyone)
     t = (t.select("emp_id", deact_no.alias("deact_no"), live.alias("live"),
                   F.sum("n").over(everyone).alias("total"))

@@ -19,6 +19,9 @@ strikes AS (
 )"""
 
 
+LATEST_MESSAGE = "(SELECT max(CAST(ts AS TIMESTAMP)) FROM message_feed)"
+
+
 def _base(history_until: str | None = None) -> str:
     return "WITH RECURSIVE " + FLAGGED_CTE + "," + STRIKES_CTE + "," + VALID_PERIODS_CTE + "," + history_cte(history_until)
 
@@ -82,6 +85,26 @@ final AS (
 )"""
 
 
+def rolling_cte(as_of: str) -> str:
+    return f"""
+s_cut AS (SELECT * FROM strikes WHERE strike_time <= {as_of}),
+live AS (
+  SELECT s.emp_id, s.strike_no,
+         s.strike_no - (SELECT count(*) FROM s_cut x WHERE x.emp_id = s.emp_id
+                        AND CAST(x.strike_time AS DATE) + 30 <= CAST(s.strike_time AS DATE)) AS live
+  FROM s_cut s
+),
+deact AS (SELECT emp_id, min(strike_no) AS deact_no FROM live WHERE live >= 10 GROUP BY emp_id),
+rolled AS (
+  SELECT s.emp_id,
+         CASE WHEN d.deact_no IS NOT NULL THEN 10 + count(*) - d.deact_no
+              ELSE count(*) FILTER (WHERE CAST(s.strike_time AS DATE) + 30 > CAST({as_of} AS DATE)) END
+           AS strike_cnt,
+         CASE WHEN d.deact_no IS NOT NULL THEN 'INACTIVE' ELSE 'ACTIVE' END AS status
+  FROM s_cut s LEFT JOIN deact d USING (emp_id) GROUP BY s.emp_id, d.deact_no
+)"""
+
+
 def ledger_select(counts: str = "final") -> str:
     return f"""
 SELECT m.emp_id, m.designation, m.salary, coalesce(c.status, 'ACTIVE') AS status,
@@ -109,23 +132,7 @@ acc AS (SELECT emp_id, count(*) AS strike_cnt,
 
 STRIKE_LEDGER_MONTHLY_SQL = MONTHLY_LEDGER_WITH + ledger_select()
 
-ROLLING_CTE = """
-s_cut AS (SELECT * FROM strikes WHERE strike_time <= TIMESTAMP '2025-07-01 00:00:00'),
-live AS (
-  SELECT s.emp_id, s.strike_no,
-         s.strike_no - (SELECT count(*) FROM s_cut x WHERE x.emp_id = s.emp_id
-                        AND CAST(x.strike_time AS DATE) + 30 <= CAST(s.strike_time AS DATE)) AS live
-  FROM s_cut s
-),
-deact AS (SELECT emp_id, min(strike_no) AS deact_no FROM live WHERE live >= 10 GROUP BY emp_id),
-rolled AS (
-  SELECT s.emp_id,
-         CASE WHEN d.deact_no IS NOT NULL THEN 10 + count(*) - d.deact_no
-              ELSE count(*) FILTER (WHERE CAST(s.strike_time AS DATE) + 30 > DATE '2025-07-01') END
-           AS strike_cnt,
-         CASE WHEN d.deact_no IS NOT NULL THEN 'INACTIVE' ELSE 'ACTIVE' END AS status
-  FROM s_cut s LEFT JOIN deact d USING (emp_id) GROUP BY s.emp_id, d.deact_no
-)"""
+ROLLING_CTE = rolling_cte(LEDGER_AS_OF)
 
 STRIKE_LEDGER_ROLLING_SQL = (_base() + "," + members_cte(LEDGER_AS_OF) + "," + ROLLING_CTE
                              + ledger_select("rolled"))
@@ -216,3 +223,9 @@ SELECT emp_id, count(*) AS strikes, min(strike_time) AS first_strike, max(strike
 FROM strikes WHERE emp_id NOT IN (SELECT emp_id FROM history WHERE status = 'ACTIVE')
 GROUP BY emp_id
 """
+
+STRIKE_STATE_STREAM_SQL = (_base() + "," + members_cte(LATEST_MESSAGE) + ","
+                           + monthly_trace_cte(LATEST_MESSAGE) + ledger_select())
+
+STRIKE_EXPIRY_STREAM_SQL = (_base() + "," + members_cte(LATEST_MESSAGE) + ","
+                            + rolling_cte(LATEST_MESSAGE) + ledger_select("rolled"))
