@@ -108,9 +108,9 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read landing CSV files of one feed with the declared schema (header, by position).
 
     ``file_name`` comes from the scan's file metadata and ``landed_on`` from the day folder
-    the file landed in (``.../<yyyy-mm-dd>/<file>.csv``). ``seq`` is a unique id that grows
-    with the position inside a file; one landing file per day and feed keeps it an arrival
-    order, since operators only compare ``seq`` within one landing day.
+    the file landed in (``.../<yyyy-mm-dd>/<file>.csv``). ``seq`` is the arrival order: the
+    landing day in the high bits, then a unique id that grows with the position inside a
+    file, so later days always compare greater.
     """
     schema = FEED_CSV_SCHEMAS[feed]
     df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
@@ -120,5 +120,6 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
         "*",
         F.to_date(F.nullif(day, F.lit(""))).alias("landed_on"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.monotonically_increasing_id().alias("seq"),
+        (F.unix_date(F.to_date(F.nullif(day, F.lit("")))).cast("long") * F.lit(1 << 44)
+         + F.monotonically_increasing_id()).alias("seq"),
     )
