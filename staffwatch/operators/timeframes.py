@@ -96,8 +96,13 @@ def chain_periods(picked: DataFrame) -> DataFrame:
 
 
 def build_history(feed: DataFrame) -> DataFrame:
-    """The full history from every landed file, as a first load would build it."""
-    return chain_periods(pick_period_rows(valid_periods(feed)))
+    """The full history from every landed file, as a first load would build it.
+
+    Rows are hash-partitioned by employee once; the per-(employee, start) pick and the
+    per-employee chaining window both accept that partitioning, so the job shuffles once.
+    An employee's history is a handful of rows, so partitioning by employee cannot skew.
+    """
+    return chain_periods(pick_period_rows(valid_periods(feed).repartition("emp_id")))
 
 
 def merge_history_picks(stored_picks: DataFrame, batch_feed: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def headcount_net_of_deactivation(spark: SparkSession, root: str) -> DataFrame:
 
 def placeholder_senders(spark: SparkSession, root: str) -> DataFrame:
     active = ops.active_salaries(workforce.history(spark, root)).select("emp_id")
-    return (strike_events(spark, root).join(active, "emp_id", "left_anti")
-            .groupBy("emp_id").agg(F.count(F.lit(1)).alias("strikes"),
-                                   F.min("strike_time").alias("first_strike"),
-                                   F.max("strike_time").alias("last_strike")))
+    per_sender = strike_events(spark, root).groupBy("emp_id").agg(
+        F.count(F.lit(1)).alias("strikes"), F.min("strike_time").alias("first_strike"),
+        F.max("strike_time").alias("last_strike"))
+    return per_sender.join(active, "emp_id", "left_anti")
