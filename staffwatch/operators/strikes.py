@@ -318,3 +318,10 @@ def reconcile_salaries(before: DataFrame, changes: DataFrame) -> DataFrame:
                    F.coalesce("strike_cnt", F.lit(0)).cast("int").alias("strike_cnt"))
     return out.select("emp_id", "designation", "salary", "status", "strike_cnt",
                       *ladder_columns()).select(LEDGER_COLUMNS)
+
+
+def register_ledger_views(ledger: DataFrame, prefix: str = "ledger") -> None:
+    """Read-only SQL views of a ledger: strike counts, and salaries before and after strikes."""
+    ledger.select("emp_id", "strike_cnt").createOrReplaceTempView(f"{prefix}_strike_counts")
+    ledger.select("emp_id", "designation", "salary", "active_salary").createOrReplaceTempView(
+        f"{prefix}_salaries")

@@ -95,7 +95,7 @@ FROM flagged WHERE is_flagged = 'Yes'
 """
 
 DAILY_FLAG_RATE_SQL = "WITH " + FLAGGED_CTE + """
-SELECT CAST(ts AS DATE) AS msg_day, count(*) AS messages,
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS msg_day, count(*) AS messages,
        count(*) FILTER (WHERE is_flagged = 'Yes') AS flagged,
        count(*) FILTER (WHERE is_flagged = 'Yes') / count(*) AS flagged_share
 FROM flagged GROUP BY 1

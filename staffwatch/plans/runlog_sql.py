@@ -14,7 +14,7 @@ SELECT dataset, run_id, status
 FROM (SELECT *, row_number() OVER (PARTITION BY dataset
                                    ORDER BY execution_timestamp DESC, run_id DESC) AS rn
       FROM run_log
-      WHERE CAST(execution_timestamp AS DATE) = DATE '2025-03-03') WHERE rn = 1
+      WHERE CAST(execution_timestamp AT TIME ZONE 'UTC' AS DATE) = DATE '2025-03-03') WHERE rn = 1
 """
 
 RUN_FAILURES_BY_DATASET_SQL = """

@@ -12,14 +12,14 @@ LEDGER_AS_OF = "TIMESTAMP '2025-07-01 00:00:00'"
 
 STRIKES_CTE = """
 strikes AS (
-  SELECT msg_partition, msg_offset, sender AS emp_id, CAST(ts AS TIMESTAMP) AS strike_time,
+  SELECT msg_partition, msg_offset, sender AS emp_id, (ts AT TIME ZONE 'UTC') AS strike_time,
          CAST(row_number() OVER (PARTITION BY sender ORDER BY ts, msg_partition, msg_offset)
               AS INTEGER) AS strike_no
   FROM flagged WHERE is_flagged = 'Yes'
 )"""
 
 
-LATEST_MESSAGE = "(SELECT max(CAST(ts AS TIMESTAMP)) FROM message_feed)"
+LATEST_MESSAGE = "(SELECT max((ts AT TIME ZONE 'UTC')) FROM message_feed)"
 
 
 def _base(history_until: str | None = None) -> str:
