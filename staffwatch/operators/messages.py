@@ -163,3 +163,17 @@ def redeliveries(feed: DataFrame) -> DataFrame:
     return (feed.groupBy("topic", *RECORD_KEY)
             .agg(F.min("ts").alias("ts"), F.count(F.lit(1)).alias("deliveries"))
             .where(F.col("deliveries") > 1))
+
+
+def reserved_word_usage(flagged: DataFrame, words: DataFrame) -> DataFrame:
+    """How often each reserved vocabulary word occurs in flagged messages.
+
+    One row per reserved word found at least once: messages counts flagged messages whose
+    known words include it, senders the distinct senders of those messages. Helps tune the
+    reserved list. Counts combine map-side, so a common word does not gather in one task.
+    """
+    reserved = lexicon(words).where(F.col("marked")).select(F.col("token").alias("word"))
+    used = (flagged_only(flagged).select("sender", F.explode("words").alias("word"))
+            .join(F.broadcast(reserved), "word", "left_semi"))
+    return used.groupBy("word").agg(F.count(F.lit(1)).alias("messages"),
+                                    F.countDistinct("sender").alias("senders"))

@@ -325,3 +325,18 @@ def register_ledger_views(ledger: DataFrame, prefix: str = "ledger") -> None:
     ledger.select("emp_id", "strike_cnt").createOrReplaceTempView(f"{prefix}_strike_counts")
     ledger.select("emp_id", "designation", "salary", "active_salary").createOrReplaceTempView(
         f"{prefix}_salaries")
+
+
+def strikes_by_designation_month(history: DataFrame, strikes: DataFrame) -> DataFrame:
+    """Strikes per month and the struck employee's current designation.
+
+    Strikes are counted per (employee, month) first — map-side, so a hot sender is one row
+    per month — and only then joined to the one open period per employee. Placeholders
+    (no open period) form the null designation.
+    """
+    per_month = strikes.groupBy("emp_id", F.trunc(utc_date("strike_time"), "month").alias("month_start")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    current = active_salaries(history).select("emp_id", "designation")
+    j = per_month.join(current, "emp_id", "left")
+    return j.groupBy("month_start", "designation").agg(
+        F.sum("n").alias("strikes"), F.count(F.lit(1)).alias("struck_employees"))

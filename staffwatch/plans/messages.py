@@ -59,3 +59,7 @@ def top_flagged_senders(spark: SparkSession, root: str) -> DataFrame:
 
 def message_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return ops.redeliveries(read_table(spark, root, "message_feed"))
+
+
+def reserved_word_usage(spark: SparkSession, root: str) -> DataFrame:
+    return ops.reserved_word_usage(flagged(spark, root), words(spark, root))

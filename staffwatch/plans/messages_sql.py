@@ -117,3 +117,10 @@ MESSAGE_REDELIVERIES_SQL = """
 SELECT topic, msg_partition, msg_offset, min(ts) AS ts, count(*) AS deliveries
 FROM message_feed GROUP BY topic, msg_partition, msg_offset HAVING count(*) > 1
 """
+
+RESERVED_WORD_USAGE_SQL = "WITH " + FLAGGED_CTE + """
+SELECT w.word, count(*) AS messages, count(DISTINCT f.sender) AS senders
+FROM flagged f, LATERAL (SELECT unnest(f.words) AS word) w
+WHERE f.is_flagged = 'Yes' AND w.word IN (SELECT word FROM words WHERE word_list = 'marked')
+GROUP BY w.word
+"""

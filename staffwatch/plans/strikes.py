@@ -139,3 +139,7 @@ def placeholder_senders(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("strikes"), F.min("strike_time").alias("first_strike"),
         F.max("strike_time").alias("last_strike"))
     return per_sender.join(active, "emp_id", "left_anti")
+
+
+def strikes_by_designation_month(spark: SparkSession, root: str) -> DataFrame:
+    return ops.strikes_by_designation_month(workforce.history(spark, root), strike_events(spark, root))

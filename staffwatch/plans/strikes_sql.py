@@ -229,3 +229,10 @@ STRIKE_STATE_STREAM_SQL = (_base() + "," + members_cte(LATEST_MESSAGE) + ","
 
 STRIKE_EXPIRY_STREAM_SQL = (_base() + "," + members_cte(LATEST_MESSAGE) + ","
                             + rolling_cte(LATEST_MESSAGE) + ledger_select("rolled"))
+
+STRIKES_BY_DESIGNATION_MONTH_SQL = _base() + """
+SELECT CAST(date_trunc('month', s.strike_time) AS DATE) AS month_start, h.designation,
+       count(*) AS strikes, count(DISTINCT s.emp_id) AS struck_employees
+FROM strikes s LEFT JOIN (SELECT * FROM history WHERE status = 'ACTIVE') h ON h.emp_id = s.emp_id
+GROUP BY 1, 2
+"""

@@ -40,23 +40,24 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stream checkpoints, staged tables and report outputs go below it, so they survive the
-    loss of any executor. Only a local-mode session without the setting gets a fresh
-    folder of its own; a cluster session without it is an error.
+    loss of any executor; ``DataFrame.checkpoint`` writes there too. Only a local-mode
+    session without the setting gets a fresh folder of its own; a cluster session without
+    it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        if sc_dir:
-            root = sc_dir
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="staffwatch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = tempfile.mkdtemp(prefix="staffwatch-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

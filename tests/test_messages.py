@@ -14,6 +14,7 @@ JOBS = [
     ("flagged_pairs", messages_sql.FLAGGED_PAIRS_SQL),
     ("top_flagged_senders", messages_sql.TOP_FLAGGED_SENDERS_SQL),
     ("message_redeliveries", messages_sql.MESSAGE_REDELIVERIES_SQL),
+    ("reserved_word_usage", messages_sql.RESERVED_WORD_USAGE_SQL),
 ]
 
 
