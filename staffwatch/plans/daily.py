@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from staffwatch.functions.dates import as_date
 from staffwatch.operators import employees, headcount, runlog, strikes
 from staffwatch.operators import leave as leave_ops
-from staffwatch.sources.feeds import EMP_CSV, HOLIDAY_CSV, QUOTA_CSV, read_feed_csv
+from staffwatch.sources.feeds import EMP_CSV, read_feed_csv
 from staffwatch.sources.sinks import (append_table, ensure_table, replace_partitions, replace_table,
                                       write_text_by_period)
 from staffwatch.streaming import loads

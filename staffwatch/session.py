@@ -64,15 +64,3 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work root for one run of one job."""
     root = work_root(spark).rstrip("/")
     return f"{root}/staffwatch/{purpose}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file handling of local folders."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["build_session", "work_root", "fresh_dir", "local_path", "is_local_path"]

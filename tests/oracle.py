@@ -12,10 +12,6 @@ TABLES = ["emp_feed", "timeframe_feed", "quota_feed", "holiday_feed", "leave_fee
           "message_feed", "word_lines", "run_log"]
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'America/New_York'")  # the statements must not depend on it
@@ -69,5 +65,3 @@ def assert_same(df, con, sql: str) -> None:
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "
                              f"unexpected {extra}; missing {missing}")
 
-
-__all__ = ["data_dir", "duck", "assert_same", "rows_of_spark", "rows_of_duck"]
