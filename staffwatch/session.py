@@ -21,6 +21,26 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
+                     partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for one job's input on a cluster.
+
+    Scan splits of ``partition_bytes``; an initial shuffle width of about one partition per
+    ``partition_bytes`` of input (at least two waves of all cores), which adaptive execution
+    then coalesces towards the advisory size and splits where a key is skewed. At 100 TB this
+    gives about 400,000 partitions before coalescing.
+    """
+    cores = executor_cores * executors
+    width = max(2 * cores, input_bytes // partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(16 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "staffwatch",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the library's defaults."""
