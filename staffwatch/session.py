@@ -25,13 +25,14 @@ def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
                      partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized for one job's input on a cluster.
 
-    Scan splits of ``partition_bytes``; an initial shuffle width of about one partition per
-    ``partition_bytes`` of input (at least two waves of all cores), which adaptive execution
-    then coalesces towards the advisory size and splits where a key is skewed. At 100 TB this
-    gives about 400,000 partitions before coalescing.
+    Scan splits of ``partition_bytes``; an initial shuffle width of one partition per
+    ``partition_bytes`` of input, kept between two and sixteen waves of all cores (more
+    partitions only add map-output bookkeeping), which adaptive execution then coalesces
+    towards the advisory size and splits where a key is skewed. For 100 TB on 1,000
+    executors of 8 cores this gives 128,000 partitions before coalescing.
     """
     cores = executor_cores * executors
-    width = max(2 * cores, input_bytes // partition_bytes)
+    width = min(max(2 * cores, input_bytes // partition_bytes), 16 * cores)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(width),
