@@ -138,6 +138,8 @@ def upsert_leave(stored: DataFrame, batch_feed: DataFrame, holidays: DataFrame)
     latest = pick_first(rows, ["emp_id", "leave_date"], [-F.col("seq")], ["status", "seq"])
     batch = latest.select(*LEAVE_COLUMNS[:3], "seq", F.year("leave_date").alias("leave_year"),
                           F.month("leave_date").alias("leave_month"))
+    # One row per calendar month touched: bounded by the calendar, so broadcast; the
+    # semi-join on partition columns also prunes the stored table's partitions at run time.
     parts = batch.select("leave_year", "leave_month").distinct()
     old = stored.join(F.broadcast(parts), ["leave_year", "leave_month"], "left_semi")
     both = old.select(batch.columns).unionByName(batch)

@@ -29,8 +29,8 @@ from staffwatch.functions.dates import as_date
 from staffwatch.operators import employees, headcount, runlog, strikes
 from staffwatch.operators import leave as leave_ops
 from staffwatch.sources.feeds import EMP_CSV, read_feed_csv
-from staffwatch.sources.sinks import (append_table, ensure_table, replace_partitions, replace_table,
-                                      write_text_by_period)
+from staffwatch.sources.sinks import (append_table, ensure_table, export_jdbc, replace_partitions,
+                                      replace_table, write_text_by_period)
 from staffwatch.streaming import loads
 
 EMPLOYEE_TABLE = T.StructType(list(EMP_CSV.fields))
@@ -154,6 +154,17 @@ def publish_quota_notices(spark: SparkSession, warehouse: str, run_day) -> DataF
     return notices
 
 
+def export_ledger_seed(spark: SparkSession, warehouse: str, jdbc_url: str | None = None,
+                       jdbc_table: str = "emp_slry_strike_cnt") -> DataFrame:
+    """Write the seed ledger (every active employee, full salary, no strikes) before the
+    message stream starts: to the warehouse, and to a relational store when one is named."""
+    seed = strikes.seed_ledger(read_history(spark, warehouse))
+    replace_table(seed, _path(warehouse, "ledger_seed"))
+    if jdbc_url:
+        export_jdbc(seed, jdbc_url, jdbc_table, "overwrite")
+    return spark.read.parquet(_path(warehouse, "ledger_seed"))
+
+
 def snapshot_ledger(spark: SparkSession, warehouse: str, strike_log: DataFrame, at: dt.datetime) -> None:
     """Replace the snapshot partition of ``at``'s day with the ledger at that moment."""
     ledger = strikes.monthly_ledger(read_history(spark, warehouse), strike_log, at)

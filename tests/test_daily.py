@@ -63,6 +63,9 @@ def test_daily_loads_equal_full_loads(spark, small):
     runs = spark.read.parquet(os.path.join(wh, "run_log"))
     assert runs.where("status = 'Success'").count() == runs.count() > 0
 
+    seed = daily.export_ledger_seed(spark, wh)
+    assert seed.count() == tf_expect.where("status = 'ACTIVE'").count()
+    assert seed.where("strike_cnt <> 0 OR status <> 'ACTIVE'").count() == 0
     daily.publish_daily_reports(spark, wh, leave_days[-1])
     notices = daily.publish_quota_notices(spark, wh, "2024-02-01")
     daily.publish_quota_notices(spark, wh, "2024-02-01")
