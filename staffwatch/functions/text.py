@@ -20,7 +20,8 @@ def is_json_object(text: Column) -> Column:
 
 def digits_to_long(text: Column) -> Column:
     """A JSON id (string or number text) as a long when it is all ASCII digits and fits."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("long"))
+    # \z, not $: a trailing newline must not pass as a digit string.
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
 
 
 def tokens(text: Column) -> Column:
