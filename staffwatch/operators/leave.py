@@ -281,3 +281,15 @@ def orphan_leave(leave: DataFrame, employees: DataFrame) -> DataFrame:
     return (leave.join(employees.select("emp_id"), "emp_id", "left_anti")
             .select("emp_id", "leave_date", "status"))
 
+
+
+def status_variants(leave_feed: DataFrame) -> DataFrame:
+    """Leave request status texts other than exactly ACTIVE or CANCELLED.
+
+    Such rows are loaded as given but count in no report; one row per distinct text (null
+    included) with its rows, employees and first and last landing day, for fixing upstream.
+    """
+    odd = leave_feed.where(F.col("status").isNull() | ~F.col("status").isin("ACTIVE", "CANCELLED"))
+    return odd.groupBy("status").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("emp_id").alias("employees"),
+        F.min("landed_on").alias("first_landed"), F.max("landed_on").alias("last_landed"))

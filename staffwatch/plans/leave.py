@@ -102,3 +102,7 @@ def monthly_leave_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_leave_requests(spark: SparkSession, root: str) -> DataFrame:
     return ops.orphan_leave(leave_table(spark, root), employee_load(spark, root))
+
+
+def leave_status_variants(spark: SparkSession, root: str) -> DataFrame:
+    return ops.status_variants(read_table(spark, root, "leave_feed"))

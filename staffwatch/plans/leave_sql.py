@@ -168,3 +168,10 @@ ORPHAN_LEAVE_REQUESTS_SQL = "WITH " + HOLIDAYS_CTE + "," + leave_cte() + """,
 emp AS (""" + EMPLOYEE_LOAD_SQL + """)
 SELECT emp_id, leave_date, status FROM leave WHERE emp_id NOT IN (SELECT emp_id FROM emp)
 """
+
+LEAVE_STATUS_VARIANTS_SQL = """
+SELECT status, count(*) AS rows, count(DISTINCT emp_id) AS employees,
+       min(landed_on) AS first_landed, max(landed_on) AS last_landed
+FROM leave_feed WHERE status IS NULL OR status NOT IN ('ACTIVE', 'CANCELLED')
+GROUP BY status
+"""
