@@ -140,3 +140,18 @@ def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows of ``after`` that do not occur with identical values in ``before``."""
     cols = HISTORY_COLUMNS
     return after.select(cols).subtract(before.select(cols))
+
+
+def designation_variants(feed: DataFrame) -> DataFrame:
+    """Designations written in more than one way (case, surrounding spaces).
+
+    Reports compare designations exactly, so "Lead" and "lead " count apart. One row per
+    trimmed, lower-cased designation with several spellings: the spellings, sorted, and the
+    valid rows carrying them. A designation has a handful of spellings, so the set is small.
+    """
+    rows = feed.where(is_valid_timeframe() & F.col("designation").isNotNull())
+    key = F.lower(F.trim(F.col("designation")))
+    out = rows.groupBy(key.alias("designation_key")).agg(
+        F.array_sort(F.collect_set("designation")).alias("spellings"),
+        F.count(F.lit(1)).alias("rows"))
+    return out.where(F.size("spellings") > 1)

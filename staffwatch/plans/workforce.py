@@ -83,3 +83,7 @@ def salary_raises(spark: SparkSession, root: str) -> DataFrame:
 
 def promotions_by_month(spark: SparkSession, root: str) -> DataFrame:
     return headcount.promotions_by_month(headcount.salary_raises(history(spark, root)))
+
+
+def designation_variants(spark: SparkSession, root: str) -> DataFrame:
+    return timeframes.designation_variants(timeframe_feed(spark, root))

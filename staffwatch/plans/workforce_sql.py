@@ -144,3 +144,12 @@ SELECT CAST(date_trunc('month', start_date) AS DATE) AS month_start, designation
        count(*) AS promotions
 FROM raises WHERE promoted GROUP BY 1, 2
 """
+
+DESIGNATION_VARIANTS_SQL = """
+SELECT lower(trim(designation)) AS designation_key,
+       list(DISTINCT designation ORDER BY designation) AS spellings, count(*) AS rows
+FROM timeframe_feed
+WHERE emp_id IS NOT NULL AND start_date IS NOT NULL
+  AND (end_date IS NULL OR end_date >= start_date) AND designation IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT designation) > 1
+"""

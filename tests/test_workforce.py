@@ -18,6 +18,7 @@ JOBS = [
     ("designation_tenure", workforce_sql.DESIGNATION_TENURE_SQL),
     ("salary_raises", workforce_sql.SALARY_RAISES_SQL),
     ("promotions_by_month", workforce_sql.PROMOTIONS_BY_MONTH_SQL),
+    ("designation_variants", workforce_sql.DESIGNATION_VARIANTS_SQL),
 ]
 
 
