@@ -29,3 +29,14 @@ def id_bucket(doc_id: Column, folds: int) -> Column:
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def labelled_sample(labelled: DataFrame, key: str, label: str, rows: int) -> DataFrame:
+    """About ``rows`` labelled rows, spread evenly over the labels, picked by a hash of the key."""
+    counts = {r[0]: r[1] for r in labelled.where(F.col(label).isNotNull())
+              .groupBy(label).count().collect()}
+    share = F.lit(0.0)
+    for name, n in counts.items():
+        share = F.when(F.col(label) == F.lit(name), F.lit(rows / len(counts) / n)).otherwise(share)
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return labelled.where(F.col(label).isNotNull() & (place < share))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staffwatch.llm import mixing, sharding, urls
+from staffwatch.llm import decontaminate, language, mixing, personal, sharding, toxicity, urls
+from staffwatch.llm.common import id_bucket
 from staffwatch.sources.feeds import read_table
 
 # Hosts and path prefixes that a crawl lets in or keeps out.
@@ -37,3 +38,42 @@ def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sharding.shard_records(sized).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document benchmark items share, and which items."""
+    found = decontaminate.find_contamination(read_table(spark, sf_dir, "documents"),
+                                             read_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "items")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "text", "lang", (id_bucket(F.col("doc_id"), 4) == 2).alias("held_out"))
+    model = language.train(docs.where("not held_out"))
+    return (docs.select("doc_id", "held_out", language.language_of(F.col("text"), model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score",
+                    "found.ambiguous"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts of plain finds, and all spans."""
+    found = personal.find_personal_data(read_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s.startswith(kind + ":"))).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal.KINDS],
+                        F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
+                        F.array_join("spans", ",").alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, sf_dir, "documents").select(
+        "doc_id", "text", (id_bucket(F.col("doc_id"), 3) == 1).alias("held_out"))
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
+    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
+    return (docs.select("doc_id", "held_out", toxicity.toxicity_of(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
