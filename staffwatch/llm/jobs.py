@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staffwatch.llm import decontaminate, language, mixing, personal, sharding, toxicity, urls
+from staffwatch.llm import decontaminate, jaccard, language, mixing, personal, sharding, toxicity, urls
 from staffwatch.llm.common import id_bucket
 from staffwatch.sources.feeds import read_table
 
@@ -71,9 +71,13 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
-    docs = read_table(spark, sf_dir, "documents").select(
-        "doc_id", "text", (id_bucket(F.col("doc_id"), 3) == 1).alias("held_out"))
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
-    model = toxicity.train(docs.where("not held_out").join(labels, "doc_id"))
+    held_out = id_bucket(F.col("doc_id"), 3) == 1
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     return (docs.select("doc_id", "held_out", toxicity.toxicity_of(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies, named by its smallest document id."""
+    return jaccard.near_duplicates(read_table(spark, sf_dir, "documents"))
