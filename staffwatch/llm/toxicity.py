@@ -93,22 +93,23 @@ def _shift(logits: np.ndarray, toxic: np.ndarray, share: float) -> float:
     return float(cut - np.median(edges[f1 >= f1.max() - 1e-9]))
 
 
-def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-          rows: int = 4000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+          label: str = "toxic", rows: int = 4000) -> ToxicityModel:
     """Fit on about ``rows`` labelled texts, as many toxic as not; whole texts are read.
 
-    The sample bounds what reaches the driver. Rows without a label are ignored; labels of one
+    The sample is picked among the labels and bounds what is joined and reaches the driver. Rows without a label are ignored; labels of one
     class only give a model that always predicts it.
     """
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([distinct_ngrams(t).astype(np.uint16).tobytes() for t in texts])
 
-    labelled = labelled.where(F.col(label).isin(0, 1))
-    share = labelled.agg(F.avg(label)).first()[0]
+    labels = labels.select(key, label).where(F.col(label).isin(0, 1))
+    share = labels.agg(F.avg(label)).first()[0]
     if share is None or share in (0, 1):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 10.0 if share else -10.0)
-    got = (labelled_sample(labelled, key, label, rows).orderBy(key)
+    sample = F.broadcast(labelled_sample(labels, key, label, rows))
+    got = (docs.select(key, text).join(sample, key).orderBy(key)
            .select(label, F.pandas_udf(counted, "binary")(F.col(text).cast("binary"))).collect())
     return fit([np.frombuffer(r[1], np.uint16).astype(np.int64) for r in got],
                np.array([r[0] for r in got]), share)

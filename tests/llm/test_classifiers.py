@@ -51,7 +51,7 @@ def test_toxicity_of_unseen_texts_and_misspellings(spark):
         rows.append((i, " ".join(words), toxic))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = toxicity.train(docs.where(~held))
+    model = toxicity.train(docs, docs.where(~held))
     got = docs.where(held).withColumn("score", toxicity.toxicity_of(F.col("text"), model)).collect()
     assert np.mean([(r.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in got]) > 0.95
     clean = prose(rng, "aa", 40)
@@ -59,4 +59,4 @@ def test_toxicity_of_unseen_texts_and_misspellings(spark):
     assert score(clean + " grumblesnoot woblefop") > 2 * score(clean)
     odd = spark.createDataFrame([(None,), ("",)], "text string")
     assert all(0 <= r[0] <= 1 for r in odd.select(toxicity.toxicity_of(F.col("text"), model)).collect())
-    assert toxicity.train(docs.where("toxic = 0")).score(np.zeros(0, int)) < 0.01
+    assert toxicity.train(docs, docs.where("toxic = 0")).score(np.zeros(0, int)) < 0.01
