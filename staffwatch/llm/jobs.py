@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staffwatch.llm import decontaminate, jaccard, language, mixing, personal, sharding, toxicity, urls
+from staffwatch.llm import decontaminate, jaccard, language, maxent, mixing, neighbours, personal, sharding, toxicity, urls
 from staffwatch.llm.common import id_bucket
 from staffwatch.sources.feeds import read_table
 
@@ -81,3 +81,15 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, named by its smallest document id."""
     return jaccard.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    docs = read_table(spark, sf_dir, "documents").select(
+        F.struct("doc_id", (id_bucket(F.col("doc_id"), 7) == 2).alias("held_out")).alias("doc"), "text")
+    return maxent.score_texts(docs, "not doc.held_out", key="doc").select("doc.*", "*").drop("doc")
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one."""
+    return neighbours.search(read_table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0")
