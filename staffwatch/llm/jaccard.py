@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from math import exp, factorial
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,15 @@ from staffwatch.llm.common import stored
 from staffwatch.llm.components import components
 from staffwatch.llm.wordhash import mix, word_hashes
 
-PERCENT = 90
+PERCENT, WORDS = 80, 5
 GROUPS = 64  # coordinates of a point
 NODE = 32  # points in a box
 LEAF_SHINGLES = 400_000  # of the texts that one task compares with each other or with as many
 BROADCAST_ROWS = 2_000_000
+CELLS_A_TASK = 2_000_000
 
 
-def shingles(text: bytes | None, words: int = 3) -> np.ndarray:
+def shingles(text: bytes | None, words: int = WORDS) -> np.ndarray:
     """Sorted distinct shingle hashes; a shorter text is one shingle, an empty one has none."""
     h = word_hashes(text)
     if not len(h):
@@ -52,6 +54,7 @@ class Cells:
 
     def __init__(self, percent: int = PERCENT) -> None:
         self.percent, self.bounds = percent, [1]
+        self.splits: dict[int, tuple[int, int, int]] = {}
 
     def level(self, n: int) -> int:
         while self.bounds[-1] <= n:
@@ -62,23 +65,41 @@ class Cells:
         own = self.level(len(hashes))
         return np.concatenate([self._at(hashes, level) for level in (own, own + 1)])
 
+    def _split(self, level: int) -> tuple[int, int, int]:
+        """Groups of a level, how many may be light, and the shingles that make one heavy.
+
+        A cell of few shingles could be a common phrase, so only heavy groups count. One equal
+        group more than there are light ones is sure to be heavy.
+        """
+        if level not in self.splits:
+            while len(self.bounds) < level + 2:
+                self.level(self.bounds[-1])
+            least, most = self.bounds[level] * self.percent / 100, self.bounds[level + 1] - 1
+            differ = 2 * most * (100 - self.percent) // (100 + self.percent)
+            for heavy in (4, 3, 2, 1):
+                light = 0.0
+                for _ in range(30):
+                    load = least / (differ + 1 + light)
+                    share = exp(-load) * sum(load**k / factorial(k) for k in range(heavy))
+                    light = (differ + 1 + light) * share
+                    light += 2 * light**0.5
+                if light <= 0.4 * differ + 1:
+                    break
+            self.splits[level] = (differ + 1 + int(light), int(light), heavy)
+        return self.splits[level]
+
     def _at(self, hashes: np.ndarray, level: int) -> np.ndarray:
-        while len(self.bounds) < level + 2:
-            self.level(self.bounds[-1])
-        most = self.bounds[level + 1] - 1
-        differ = 2 * most * (100 - self.percent) // (100 + self.percent)
-        spare = 2 + differ // 200 if differ else 0  # equal groups beyond the first
-        groups = differ + 1 + spare
+        groups, spare, heavy = self._split(level)
         group = ((hashes >> np.uint64(11)) % np.uint64(groups)).astype(np.int64)
         order = np.argsort(group, kind="stable")
-        held, starts = np.unique(group[order], return_index=True)
+        held, starts, loads = np.unique(group[order], return_index=True, return_counts=True)
         digest = np.add.reduceat(mix(hashes[order]), starts)
         tag = np.uint64(level << 32)
         cells = mix(digest + mix(held.astype(np.uint64) + tag))
-        if groups - len(held) > spare:  # the equal groups may all be empty ones
-            empty = np.setdiff1d(np.arange(groups), held).astype(np.uint64)
-            cells = np.concatenate((cells, mix(mix(empty + tag))))
-        return cells
+        if groups - (loads >= heavy).sum() <= spare:
+            return cells[loads >= heavy]
+        empty = np.setdiff1d(np.arange(groups), held).astype(np.uint64)
+        return np.concatenate((cells, mix(mix(empty + tag)))) if groups - len(held) > spare else cells
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
@@ -132,22 +153,60 @@ def _sets(text: Column, words: int) -> Column:
     return F.pandas_udf(hashed, "binary")(text.cast("binary"))
 
 
-def _outline(text: Column, words: int, percent: int) -> Column:
+def _outline(text: Column, words: int) -> Column:
     def outlined(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        cells = Cells(percent)
         for texts in batches:
-            rows = []
-            for text in texts:
-                own = shingles(text, words)
-                digest = int(mix(own).sum(dtype=np.uint64)) if len(own) else 0
-                rows.append((len(own), digest - (1 << 63),
-                             cells.of(own).view(np.int64) if len(own) else np.zeros(0, np.int64)))
-            yield pd.DataFrame(rows, columns=["n", "digest", "cells"])
+            sets = [shingles(t, words) for t in texts]
+            yield pd.DataFrame({"n": [len(s) for s in sets],
+                                "digest": [mix(s).sum(dtype=np.uint64) for s in sets]}).astype("uint64").astype("int64")
+
+    return F.pandas_udf(outlined, "n long, digest long")(text.cast("binary"))
 
-    return F.pandas_udf(outlined, "n long, digest long, cells array<long>")(text.cast("binary"))
 
+def _meetings(texts: DataFrame, parts: int, words: int, percent: int) -> DataFrame:
+    """``a, b``: every text with the smallest id in each of its cells.
 
-def near_duplicates(docs: DataFrame, words: int = 3, percent: int = PERCENT, key: str = "doc_id",
+    Cells are dealt by their hash to ``parts`` tasks, packed, each with a share of every text's
+    cells; a cell that very many texts share adds one entry a text to a single task.
+    """
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cells, held, own = Cells(percent), 0, []
+        for batch in batches:
+            for i, text in zip(batch["id"], batch["text"], strict=True):
+                found = shingles(text, words)
+                if len(found):
+                    own.append((i, cells.of(found)))
+                    held += len(own[-1][1])
+                if held > 500_000:
+                    yield packed(own)
+                    held, own = 0, []
+        if own:
+            yield packed(own)
+
+    def packed(own: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+        cells = np.concatenate([c for _, c in own])
+        ids = np.repeat(np.array([i for i, _ in own], np.int64), [len(c) for _, c in own])
+        part = (cells % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        found, cuts = np.unique(part[order], return_index=True)
+        return pd.DataFrame({"part": found, "ids": [x.tobytes() for x in np.split(ids[order], cuts[1:])],
+                             "cells": [x.tobytes() for x in np.split(cells[order], cuts[1:])]})
+
+    def met(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
+        cells = np.frombuffer(b"".join(rows["cells"]), np.uint64)
+        order = np.lexsort((ids, cells))
+        ids, cells = ids[order], cells[order]
+        starts = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1])))
+        hubs = np.repeat(ids[starts], np.diff(np.append(starts, len(ids))))
+        return pd.DataFrame({"a": ids, "b": hubs})[ids != hubs].drop_duplicates()
+
+    packs = texts.select("id", F.col("text").cast("binary").alias("text")).mapInPandas(
+        dealt, "part int, ids binary, cells binary")
+    return packs.groupBy("part").applyInPandas(met, "a long, b long")
+
+
+def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``.
 
@@ -158,19 +217,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, percent: int = PERCENT, key
     empty table gives no rows.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    outlines = stored(texts.select("id", _outline(F.col("text"), words, percent).alias("o"))
-                      .select("id", "o.n", "o.digest", "o.cells"), "outlines")
+    outlines = stored(texts.select("id", _outline(F.col("text"), words).alias("o"))
+                      .select("id", "o.n", "o.digest"), "outlines")
     with_id = outlines.where("n > 0 and id is not null")
     firsts = stored(with_id.groupBy("n", "digest").agg(F.min("id").alias("id")), "set-classes")
-
-    cells = with_id.join(firsts, ["id", "n", "digest"], "left_semi").select(
-        "id", "n", F.explode("cells").alias("cell"))
-    hubs = cells.groupBy("cell").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    met = components(cells.join(hubs, "cell").where("id <> hub")
-                     .select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    total = with_id.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    met = components(_meetings(texts.where("id is not null"), total // CELLS_A_TASK + 1, words, percent))
 
     members = stored(met.join(firsts.select(F.col("id").alias("node"), "n"), "node"), "members")
-    cut = (members.groupBy("component").agg(F.sum("n").alias("total"))
+    cut = (members.groupBy("component").agg(F.sum("n").alias("total"), F.count("*").alias("texts"))
+           .where("texts > 1")
            .select("component", F.ceil(F.col("total") / LEAF_SHINGLES).cast("int").alias("leaves")))
     members = (members.join(cut, "component")
                .withColumn("leaf", F.pmod(F.xxhash64("node"), F.col("leaves")).cast("int")))

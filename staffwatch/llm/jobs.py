@@ -80,7 +80,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near copies, named by its smallest document id."""
-    return jaccard.near_duplicates(read_table(spark, sf_dir, "documents"))
+    return jaccard.near_duplicates(read_table(spark, sf_dir, "documents"), words=3, percent=90)
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:

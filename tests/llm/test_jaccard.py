@@ -4,9 +4,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from staffwatch.llm.components import components
-from staffwatch.llm.jaccard import Cells, linked, near_duplicates, shingles, tree_links
+from staffwatch.llm.jaccard import PERCENT, Cells, linked, near_duplicates, shingles, tree_links
 from staffwatch.llm.wordhash import CHUNK, word_hashes
 
 
@@ -48,15 +49,16 @@ def test_words_hash_alike_wherever_they_stand():
     assert len(word_hashes(None)) == len(word_hashes(b" \n")) == 0
 
 
-def test_linked_sets_always_share_a_cell():
-    rng, cells = np.random.default_rng(0), Cells()
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_always_share_a_cell(percent):
+    rng, cells = np.random.default_rng(0), Cells(percent)
     for n in [*range(1, 60), 150, 700, 3000]:
         for _ in range(20):
             a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
-            drop = int(rng.integers(0, n // 9 + 1))
-            add = rng.integers(0, 2**63, int(rng.integers(0, n // 9 + 1))).astype(np.uint64)
+            drop = int(rng.integers(0, n * (100 - percent) // 90 + 1))
+            add = rng.integers(0, 2**63, int(rng.integers(0, n * (100 - percent) // 90 + 1))).astype(np.uint64)
             b = np.unique(np.concatenate((rng.permutation(a)[drop:], add)))
-            if len(b) and linked(a, b):
+            if len(b) and linked(a, b, percent):
                 assert set(cells.of(a).tolist()) & set(cells.of(b).tolist())
 
 
@@ -67,12 +69,13 @@ def test_tree_connects_what_all_pairs_connect():
         base = [f"w{rng.random()}" for _ in range(rng.randint(20, 300))]
         texts += [" ".join(edited(rng, base, rng.randint(0, 1 + len(base) // 40))) for _ in range(12)]
     sets = [shingles(t.encode()) for t in texts]
-    every = [(i, j) for i, j in combinations(range(len(sets)), 2) if linked(sets[i], sets[j])]
+    every = [(i, j) for i, j in combinations(range(len(sets)), 2) if linked(sets[i], sets[j], PERCENT)]
     assert groups(range(len(sets)), tree_links(sets)) == groups(range(len(sets)), every)
 
 
 def test_groups_equal_a_comparison_of_every_pair(spark, monkeypatch):
     monkeypatch.setattr("staffwatch.llm.jaccard.LEAF_SHINGLES", 2000)  # so that leaves must meet
+    monkeypatch.setattr("staffwatch.llm.jaccard.CELLS_A_TASK", 500)
     rng, texts = random.Random(5), {}
     for _ in range(25):
         base = [f"w{rng.random()}" for _ in range(rng.choice([1, 2, 3, 12, 40, 200, 600]))]
@@ -81,7 +84,7 @@ def test_groups_equal_a_comparison_of_every_pair(spark, monkeypatch):
     texts |= {1000: None, 1001: "", 1002: " \n", 1003: "A b", 1004: "a\tB", 1005: "a", 1006: "a b c"}
     docs = spark.createDataFrame([(i, t, i) for i, t in texts.items()] + [(1003, "A b", 0), (None, "a b", 0)],
                                  "doc_id long, text string, n long")
-    got = near_duplicates(docs).collect()
+    got = near_duplicates(docs, 3, 90).collect()
     assert len(got) == len(texts) + 2
     assert {r.doc_id: r.component_id for r in got if r.doc_id is not None} == by_pairs(texts)
     assert {r.doc_id: r.n_shingles for r in got if r.doc_id is not None} == {
