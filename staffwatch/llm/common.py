@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from staffwatch.session import fresh_dir
 
+BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_A_BATCH = 1000
 # Separators between words: tab, newline, vertical tab, form feed, carriage return, space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -14,11 +16,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet in the cluster's shared folder and read it back.
 
     Later steps then read the written rows instead of repeating the work behind them, and a
-    lost executor costs only its running tasks.
+    lost executor costs only its running tasks. Python workers get few rows at a time meanwhile,
+    because rows hold whole texts.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_dir(spark, purpose), spark.conf.get(BATCH)
+    spark.conf.set(BATCH, min(int(before), TEXTS_A_BATCH))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def id_bucket(doc_id: Column, folds: int) -> Column:
