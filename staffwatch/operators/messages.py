@@ -39,7 +39,7 @@ def decode_records(feed: DataFrame) -> DataFrame:
     """Decode each record to sender, receiver and text, and say why a record is unusable."""
     text = decode_utf8(F.col("payload"))
     parsed = feed.select(*RECORD_KEY, "ts", is_json_object(text).alias("_obj"),
-                         F.from_json(text, MESSAGE_JSON).alias("_j"))
+                         F.from_json(text, MESSAGE_JSON, {"allowSingleQuotes": "false"}).alias("_j"))
     sender = digits_to_long(F.col("_j.sender"))
     receiver = digits_to_long(F.col("_j.receiver"))
     out = parsed.select(*RECORD_KEY, "ts", sender.alias("sender"), receiver.alias("receiver"),

@@ -97,7 +97,9 @@ def seed_ledger(history: DataFrame) -> DataFrame:
     active = active_salaries(history).select(
         "emp_id", "designation", "salary", F.lit("ACTIVE").alias("status"),
         F.lit(0).alias("strike_cnt"))
-    return active.select("*", *ladder_columns()).select(LEDGER_COLUMNS)
+    steps = [c for c in LADDER_COLUMNS if c.startswith("strike_")]
+    # No strike means no reduced salary, whether or not the salary is known.
+    return active.select("*", *ladder_columns()).select(LEDGER_COLUMNS).fillna(0, steps)
 
 
 def _ts(as_of) -> F.Column:

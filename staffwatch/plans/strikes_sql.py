@@ -117,9 +117,10 @@ FROM members m LEFT JOIN {counts} c ON c.emp_id = m.emp_id
 MONTHLY_LEDGER_WITH = _base() + "," + members_cte(LEDGER_AS_OF) + "," + monthly_trace_cte(LEDGER_AS_OF)
 
 LEDGER_SEED_SQL = "WITH " + VALID_PERIODS_CTE + "," + history_cte() + """
+SELECT * REPLACE (salary AS active_salary) FROM (
 SELECT emp_id, designation, salary, 'ACTIVE' AS status, CAST(0 AS INTEGER) AS strike_cnt,
-       """ + ladder_select("salary", "0") + """
-FROM history WHERE status = 'ACTIVE'
+       """ + ladder_select("coalesce(salary, 0)", "0") + """
+FROM history WHERE status = 'ACTIVE')
 """
 
 STRIKE_LOG_SQL = "WITH " + FLAGGED_CTE + "," + STRIKES_CTE + "\nSELECT * FROM strikes"

@@ -104,22 +104,40 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def with_landing(rows: DataFrame) -> DataFrame:
+    """Add ``landed_on``, ``file_name`` and ``arrival`` to rows of a file scan.
+
+    ``landed_on`` is the day folder of the file (``.../<yyyy-mm-dd>/<file>.csv``). ``arrival``
+    orders files: by landing day (15 bits), then by when the file was written (17 bits: to
+    the second on that day, to the hour for files that come later), then by the place of the scanned block in its file (31 bits).
+    """
+    day = F.to_date(F.nullif(F.regexp_extract("_metadata.file_path", r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1),
+                             F.lit("")))
+    written = F.unix_seconds("_metadata.file_modification_time")
+    late = F.greatest(F.lit(0), written - F.unix_date(day).cast("long") * 86400)
+    since = F.least(F.when(late < 86400, late).otherwise(86400 + F.floor((late - 86400) / 3600)),
+                    F.lit((1 << 17) - 1))
+    return rows.select(
+        "*", day.alias("landed_on"), F.col("_metadata.file_path").alias("file_name"),
+        (F.unix_date(day).cast("long") * F.lit(1 << 48) + since * F.lit(1 << 31)
+         + F.col("_metadata.file_block_start")).alias("arrival"))
+
+
+def with_seq(landed: DataFrame) -> DataFrame:
+    """Turn ``arrival`` into ``seq``, the arrival order of single rows.
+
+    A row's number within its block never exceeds the bytes before it there, so adding it to the
+    block's place keeps the rows of a file in order, however many partitions read it.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return landed.withColumn("seq", F.col("arrival") + row).drop("arrival")
+
+
 def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Read landing CSV files of one feed with the declared schema (header, by position).
 
-    ``file_name`` comes from the scan's file metadata and ``landed_on`` from the day folder
-    the file landed in (``.../<yyyy-mm-dd>/<file>.csv``). ``seq`` is the arrival order: the
-    landing day in the high bits, then a unique id that grows with the position inside a
-    file, so later days always compare greater.
+    ``seq`` is the arrival order: later days, then later files of a day, then later rows.
     """
-    schema = FEED_CSV_SCHEMAS[feed]
-    df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-          .csv(path))
-    day = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1)
-    return df.select(
-        "*",
-        F.to_date(F.nullif(day, F.lit(""))).alias("landed_on"),
-        F.col("_metadata.file_path").alias("file_name"),
-        (F.unix_date(F.to_date(F.nullif(day, F.lit("")))).cast("long") * F.lit(1 << 44)
-         + F.monotonically_increasing_id()).alias("seq"),
-    )
+    rows = (spark.read.schema(FEED_CSV_SCHEMAS[feed]).option("header", True)
+            .option("mode", "PERMISSIVE").csv(path))
+    return with_seq(with_landing(rows))
