@@ -9,12 +9,16 @@ One tree cannot hold a corpus, so texts first meet in cells. Two linked sets of
 in a bounded number of shingles. Split into more groups than that, some group is equal in both:
 texts with an equal group of shingles, at a like size, fall into one cell. No linked pair is
 missed, whatever the order or frequency of its shingles, and each cell gets trees of bounded size.
+
+A passage that many texts share also makes equal groups. Trees over finer points, a small part of
+a set's size, therefore first take apart the texts of every cell that cannot be linked; only then
+do whole sets travel.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import exp, factorial
 
 import numpy as np
@@ -29,6 +33,8 @@ PERCENT, WORDS = 80, 5
 GROUPS = 64  # coordinates of a point
 NODE = 32  # points in a box
 LEAF_SHINGLES = 400_000  # of the texts that one task compares with each other or with as many
+LEAF_TEXTS = 10_000  # of one cell whose points one task compares
+ENTRIES_A_TASK = 100_000  # texts in cells
 BROADCAST_ROWS = 2_000_000
 CELLS_A_TASK = 2_000_000
 
@@ -107,39 +113,62 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def point(hashes: np.ndarray, groups: int) -> np.ndarray:
+    """How many shingles fall into each group; ``groups`` is a power of two."""
+    return np.bincount((hashes & np.uint64(groups - 1)).astype(np.int64), minlength=groups)
+
+
+def fine_point(hashes: np.ndarray) -> bytes:
+    """A point with three to six shingles a group, one byte each."""
+    groups = 1 << max(4, (len(hashes) // 3).bit_length() - 1)
+    return np.minimum(point(hashes, groups), 255).astype(np.uint8).tobytes()
+
+
 def tree_links(sets: list[np.ndarray], sides: np.ndarray | None = None,
                percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect all texts which links connect; texts already connected are not compared.
 
     With ``sides``, only links between the two sides matter.
     """
-    sizes = np.array([len(s) for s in sets])
-    points = np.stack([np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                       for s in sets]).astype(np.int32)
+    return search_tree(np.array([len(s) for s in sets]), np.stack([point(s, GROUPS) for s in sets]),
+                       percent, lambda i, j: linked(sets[i], sets[j], percent), sides)
+
+
+def search_tree(sizes: np.ndarray, points: np.ndarray, percent: int,
+                confirm: Callable[[int, int], bool] = lambda i, j: True,
+                sides: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Connect points whose counts allow a link that ``confirm`` agrees to."""
+    points = points.astype(np.int32)
     packed = np.lexsort((points[:, 1], points[:, 0], sizes))  # neighbours share a box
-    cuts = np.arange(0, len(sets), NODE)
+    cuts = np.arange(0, len(sizes), NODE)
     boxes = np.maximum.reduceat(points[packed], cuts)
     smallest = sizes[packed[cuts]]
-    joined, links = np.arange(len(sets)), []
+    joined, links = np.arange(len(sizes)), []
     for i in packed:
         # Linked sets share at least this part of both sizes together.
         floor = percent * (sizes[i] + smallest) / (100 + percent)
         near = np.flatnonzero(np.minimum(boxes, points[i]).sum(1) >= floor)
         if not len(near):
             continue
-        rows = packed[_members(near, len(sets))]
+        rows = packed[_members(near, len(sizes))]
         rows = rows[joined[rows] != joined[i]]
         if sides is not None:
             rows = rows[sides[rows] != sides[i]]
         shared = np.minimum(points[rows], points[i]).sum(1)
         fits = (100 + percent) * shared >= percent * (sizes[rows] + sizes[i])
         for j in rows[fits][np.argsort(-shared[fits], kind="stable")]:
-            if joined[j] != joined[i] and linked(sets[i], sets[j], percent):
+            if joined[j] != joined[i] and confirm(i, j):
                 links.append((int(i), int(j)))
                 joined[joined == joined[j]] = joined[i]
     return links
 
 
+def all_pairs(sizes: np.ndarray, points: np.ndarray, percent: int) -> np.ndarray:
+    """Every two of a few points whose counts allow a link: quicker there than a tree."""
+    shared = np.minimum(points[:, None], points).sum(2)
+    return np.argwhere(np.triu((100 + percent) * shared >= percent * (sizes[:, None] + sizes), 1))
+
+
 def _members(boxes: np.ndarray, n: int) -> np.ndarray:
     at = (boxes[:, None] * NODE + np.arange(NODE)).ravel()
     return at[at < n]
@@ -157,25 +186,30 @@ def _outline(text: Column, words: int) -> Column:
     def outlined(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingles(t, words) for t in texts]
-            yield pd.DataFrame({"n": [len(s) for s in sets],
-                                "digest": [mix(s).sum(dtype=np.uint64) for s in sets]}).astype("uint64").astype("int64")
+            yield pd.DataFrame({"n": [len(s) for s in sets], "digest": [_digest(s) for s in sets],
+                                "point": [fine_point(s) for s in sets]})
 
-    return F.pandas_udf(outlined, "n long, digest long")(text.cast("binary"))
+    return F.pandas_udf(outlined, "n long, digest long, point binary")(text.cast("binary"))
 
 
-def _meetings(texts: DataFrame, parts: int, words: int, percent: int) -> DataFrame:
-    """``a, b``: every text with the smallest id in each of its cells.
+def _digest(hashes: np.ndarray) -> np.int64:
+    return mix(hashes).sum(dtype=np.uint64).astype(np.int64)
+
+
+def _cell_members(texts: DataFrame, parts: int, words: int, percent: int) -> DataFrame:
+    """``cell, node``: the set digests in every cell that holds different sets.
 
     Cells are dealt by their hash to ``parts`` tasks, packed, each with a share of every text's
-    cells; a cell that very many texts share adds one entry a text to a single task.
+    cells; a cell that very many texts share adds one entry a text to a single task. Cells with
+    the same members are one. A cell of very many sets becomes one for every two of its leaves.
     """
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells, held, own = Cells(percent), 0, []
         for batch in batches:
-            for i, text in zip(batch["id"], batch["text"], strict=True):
+            for text in batch["text"]:
                 found = shingles(text, words)
                 if len(found):
-                    own.append((i, cells.of(found)))
+                    own.append((_digest(found), cells.of(found)))
                     held += len(own[-1][1])
                 if held > 500_000:
                     yield packed(own)
@@ -183,27 +217,81 @@ def _meetings(texts: DataFrame, parts: int, words: int, percent: int) -> DataFra
         if own:
             yield packed(own)
 
-    def packed(own: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
+    def packed(own: list[tuple[np.int64, np.ndarray]]) -> pd.DataFrame:
         cells = np.concatenate([c for _, c in own])
-        ids = np.repeat(np.array([i for i, _ in own], np.int64), [len(c) for _, c in own])
+        nodes = np.repeat(np.array([n for n, _ in own], np.int64), [len(c) for _, c in own])
         part = (cells % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         found, cuts = np.unique(part[order], return_index=True)
-        return pd.DataFrame({"part": found, "ids": [x.tobytes() for x in np.split(ids[order], cuts[1:])],
+        return pd.DataFrame({"part": found, "nodes": [x.tobytes() for x in np.split(nodes[order], cuts[1:])],
                              "cells": [x.tobytes() for x in np.split(cells[order], cuts[1:])]})
 
     def met(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
+        nodes = np.frombuffer(b"".join(rows["nodes"]), np.int64)
         cells = np.frombuffer(b"".join(rows["cells"]), np.uint64)
-        order = np.lexsort((ids, cells))
-        ids, cells = ids[order], cells[order]
+        order = np.lexsort((nodes, cells))
+        nodes, cells = nodes[order], cells[order]
+        new = np.concatenate(([True], (cells[1:] != cells[:-1]) | (nodes[1:] != nodes[:-1])))
+        nodes, cells = nodes[new], cells[new]
         starts = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1])))
-        hubs = np.repeat(ids[starts], np.diff(np.append(starts, len(ids))))
-        return pd.DataFrame({"a": ids, "b": hubs})[ids != hubs].drop_duplicates()
+        counts = np.diff(np.append(starts, len(nodes)))
+        lists = mix(np.add.reduceat(mix(nodes.view(np.uint64)), starts)).view(np.int64)
+        _, first = np.unique(lists, return_index=True)
+        kept = np.zeros(len(starts), bool)
+        kept[first] = True
+        small = np.repeat(kept & (counts > 1) & (counts <= LEAF_TEXTS), counts)
+        out = [pd.DataFrame({"cell": np.repeat(lists, counts)[small], "node": nodes[small]})]
+        for k in np.flatnonzero(kept & (counts > LEAF_TEXTS)):
+            held = nodes[starts[k] : starts[k] + counts[k]]
+            leaves = int(-(-counts[k] // LEAF_TEXTS))
+            leaf = (mix(held.view(np.uint64)) % np.uint64(leaves)).astype(np.int64)
+            for low in range(leaves):
+                for high in range(low, leaves):
+                    tag = mix(lists[k : k + 1].view(np.uint64) + np.uint64(low * leaves + high + 1))
+                    out.append(pd.DataFrame({"cell": tag.view(np.int64)[0],
+                                             "node": held[(leaf == low) | (leaf == high)]}))
+        return pd.concat(out)
+
+    packs = texts.select(F.col("text").cast("binary").alias("text")).mapInPandas(
+        dealt, "part int, nodes binary, cells binary")
+    return packs.groupBy("part").applyInPandas(met, "cell long, node long").distinct()
+
+
+def _possible_links(entries: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: ids that connect all texts of a cell whose fine points allow links."""
+    tasks = entries.count() // ENTRIES_A_TASK + 1
 
-    packs = texts.select("id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        dealt, "part int, ids binary, cells binary")
-    return packs.groupBy("part").applyInPandas(met, "a long, b long")
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes = rows["id"].to_numpy(), rows["n"].to_numpy()
+        points = [np.frombuffer(p, np.uint8) for p in rows["point"]]
+        at = np.repeat(np.arange(len(rows)), [len(c) for c in rows["cells"]])
+        cells = np.concatenate(rows["cells"].to_list())
+        order = np.argsort(cells, kind="stable")
+        cuts = np.flatnonzero(np.diff(cells[order])) + 1
+        joined, found = list(range(len(rows))), []
+
+        def top(i: int) -> int:
+            while joined[i] != i:
+                joined[i] = i = joined[joined[i]]
+            return i
+
+        for held in np.split(at[order], cuts):
+            if len({top(i) for i in held.tolist()}) == 1:
+                continue
+            groups = min(len(points[i]) for i in held)
+            coarse = np.stack([points[i].reshape(-1, groups).sum(0, dtype=np.int32) for i in held])
+            search = all_pairs if len(held) <= 2 * NODE else search_tree
+            for i, j in search(sizes[held], coarse, percent):
+                i, j = top(int(held[i])), top(int(held[j]))
+                if i != j:
+                    joined[i] = j
+                    found.append((ids[i], ids[j]))
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    dealt = (entries.groupBy(F.pmod("cell", F.lit(tasks)).alias("task"), "node")
+             .agg(F.collect_list("cell").alias("cells")))
+    return (dealt.join(firsts.select(F.col("digest").alias("node"), "id", "n", "point"), "node")
+            .groupBy("task").applyInPandas(links, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id",
@@ -218,11 +306,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     outlines = stored(texts.select("id", _outline(F.col("text"), words).alias("o"))
-                      .select("id", "o.n", "o.digest"), "outlines")
+                      .select("id", "o.*"), "outlines")
     with_id = outlines.where("n > 0 and id is not null")
-    firsts = stored(with_id.groupBy("n", "digest").agg(F.min("id").alias("id")), "set-classes")
+    firsts = stored(with_id.groupBy("n", "digest").agg(F.min(F.struct("id", "point")).alias("first"))
+                    .select("n", "digest", "first.*"), "set-classes")
     total = with_id.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    met = components(_meetings(texts.where("id is not null"), total // CELLS_A_TASK + 1, words, percent))
+    entries = stored(_cell_members(texts.where("id is not null"), total // CELLS_A_TASK + 1, words, percent),
+                     "cell-members")
+    met = components(_possible_links(entries, firsts, percent))
 
     members = stored(met.join(firsts.select(F.col("id").alias("node"), "n"), "node"), "members")
     cut = (members.groupBy("component").agg(F.sum("n").alias("total"), F.count("*").alias("texts"))
