@@ -1,4 +1,4 @@
-"""Keyed selection and size-checked broadcasts.
+"""Keyed selection and calendar-bounded broadcasts.
 
 "Last row wins" and "best row per key" are written as ``min`` over an ordering struct, an
 aggregate Spark combines map-side before the shuffle, instead of a window that would sort
@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join broadcasts after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def desc_key(c: Column, nulls_last: bool = True) -> list[Column]:
     """Struct fields that order a numeric column descending under ``min``."""
@@ -39,16 +36,6 @@ def pick_first(df: DataFrame, keys: list[str], order: list[Column], values: list
     return out.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values])
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``limit`` rows.
-
-    The count reads no more than ``limit + 1`` rows. Beyond the limit the side is returned
-    as is, and Spark plans a shuffle join (which adaptive execution may still convert).
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def calendar_broadcast(dates: DataFrame) -> DataFrame:
     """Broadcast a table with one row per calendar date.
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwatch.functions.dates import as_date, is_weekend, lit_date, weekdays_between
+from staffwatch.functions.dates import as_date, is_weekend, lit_date, weekdays_before, weekdays_between
 from staffwatch.functions.keyed import calendar_broadcast, pick_first
 
 LEAVE_COLUMNS = ["emp_id", "leave_date", "status", "leave_year", "leave_month"]
@@ -293,3 +293,25 @@ def status_variants(leave_feed: DataFrame) -> DataFrame:
     return odd.groupBy("status").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("emp_id").alias("employees"),
         F.min("landed_on").alias("first_landed"), F.max("landed_on").alias("last_landed"))
+
+
+def absence_spells(leave: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Uninterrupted absences: active leave days with no working day between them.
+
+    Working days are numbered across the calendar. Within a spell that number and the leave day's
+    place among the employee's leave days grow alike, so their difference names the spell.
+    """
+    days = leave.where(F.col("status") == "ACTIVE").select("emp_id", "leave_date")
+    # One row per calendar date, so one task can order them all.
+    dates = (days.select("leave_date", F.lit(0).alias("_off"))
+             .unionByName(holidays.where(~is_weekend("holiday_date"))
+                          .select(F.col("holiday_date").alias("leave_date"), F.lit(1).alias("_off")))
+             .groupBy("leave_date").agg(F.max("_off").alias("_off")))
+    number = weekdays_before(F.col("leave_date")) - F.sum("_off").over(Window.orderBy("leave_date"))
+    numbered = days.join(calendar_broadcast(dates.select("leave_date", number.alias("_no"))), "leave_date")
+    place = F.row_number().over(Window.partitionBy("emp_id").orderBy("leave_date"))
+    return (numbered.withColumn("_spell", F.col("_no") - place).groupBy("emp_id", "_spell")
+            .agg(F.min("leave_date").alias("first_day"), F.max("leave_date").alias("last_day"),
+                 F.count(F.lit(1)).alias("work_days"))
+            .select("emp_id", "first_day", "last_day", "work_days",
+                    (F.datediff("last_day", "first_day") + 1).cast("long").alias("calendar_days")))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwatch.functions.dates import utc_date
-from staffwatch.functions.keyed import bounded_broadcast
 from staffwatch.functions.text import MESSAGE_JSON, decode_utf8, digits_to_long, is_json_object, tokens
 
 RECORD_KEY = ["msg_partition", "msg_offset"]
@@ -93,13 +92,12 @@ def lexicon(words: DataFrame) -> DataFrame:
 def flag_messages(messages: DataFrame, words: DataFrame) -> DataFrame:
     """Known words of each message in order of first appearance, and the reserved-word flag.
 
-    Tokens are matched exactly against the vocabulary through a broadcast hash join (the
-    word list is size-checked first); a reserved word outside the vocabulary never flags.
+    Tokens are matched exactly against the vocabulary; Spark broadcasts the word list if its
+    size in bytes allows. A reserved word outside the vocabulary never flags.
     """
-    lex = bounded_broadcast(lexicon(words))
     toks = messages.select(*MESSAGE_COLUMNS,
                            F.posexplode_outer(tokens(F.col("message"))).alias("pos", "token"))
-    hits = toks.join(lex, "token", "left")
+    hits = toks.join(lexicon(words), "token", "left")
     known = F.when(F.col("marked").isNotNull(), F.struct("pos", "token"))
     agg = hits.groupBy(*RECORD_KEY).agg(
         F.first("ts").alias("ts"), F.first("sender").alias("sender"),
@@ -174,6 +172,25 @@ def reserved_word_usage(flagged: DataFrame, words: DataFrame) -> DataFrame:
     """
     reserved = lexicon(words).where(F.col("marked")).select(F.col("token").alias("word"))
     used = (flagged_only(flagged).select("sender", F.explode("words").alias("word"))
-            .join(F.broadcast(reserved), "word", "left_semi"))
+            .join(reserved, "word", "left_semi"))
     return used.groupBy("word").agg(F.count(F.lit(1)).alias("messages"),
                                     F.countDistinct("sender").alias("senders"))
+
+
+def missed_reserved_words(flagged: DataFrame, words: DataFrame) -> DataFrame:
+    """Unflagged messages with a reserved word that exact matching let through.
+
+    A token is missed when it equals a reserved word, in the vocabulary or not, once letter case
+    and any of ``,.!?`` at its ends are ignored. ``missed`` lists such tokens as written, in order
+    of first appearance.
+    """
+    reserved = (words.where((F.col("word_list") == "marked") & (F.col("word") != ""))
+                .select(F.lower("word").alias("_plain")).distinct())
+    toks = flagged.where(F.col("is_flagged") == "No").select(
+        *RECORD_KEY, "ts", "sender", F.posexplode(tokens(F.col("message"))).alias("pos", "token"))
+    plain = F.lower(F.regexp_replace("token", r"^[,.!?]+|[,.!?]+$", ""))
+    hits = toks.withColumn("_plain", plain).join(reserved, "_plain", "left_semi")
+    found = F.array_sort(F.collect_list(F.struct("pos", "token")))
+    return (hits.groupBy(*RECORD_KEY, "ts", "sender").agg(found.alias("_found"))
+            .select(*RECORD_KEY, "ts", "sender",
+                    F.array_distinct(F.transform("_found", lambda t: t["token"])).alias("missed")))

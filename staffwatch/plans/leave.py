@@ -106,3 +106,8 @@ def orphan_leave_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def leave_status_variants(spark: SparkSession, root: str) -> DataFrame:
     return ops.status_variants(read_table(spark, root, "leave_feed"))
+
+
+def absence_spells(spark: SparkSession, root: str) -> DataFrame:
+    holidays = ops.holiday_dates(read_table(spark, root, "holiday_feed"))
+    return ops.absence_spells(leave_table(spark, root), holidays)

@@ -175,3 +175,18 @@ SELECT status, count(*) AS rows, count(DISTINCT emp_id) AS employees,
 FROM leave_feed WHERE status IS NULL OR status NOT IN ('ACTIVE', 'CANCELLED')
 GROUP BY status
 """
+
+ABSENCE_SPELLS_SQL = "WITH " + HOLIDAYS_CTE + "," + leave_cte() + """,
+cal AS (SELECT CAST(d AS DATE) AS d FROM (
+          SELECT unnest(generate_series(min(leave_date), max(leave_date), INTERVAL 1 DAY)) AS d FROM leave)
+        WHERE isodow(d) <= 5 AND CAST(d AS DATE) NOT IN (SELECT holiday_date FROM hol)),
+days AS (SELECT emp_id, leave_date, lag(leave_date) OVER (PARTITION BY emp_id ORDER BY leave_date) AS prev
+         FROM leave WHERE status = 'ACTIVE'),
+gaps AS (SELECT DISTINCT prev, leave_date FROM days WHERE prev IS NOT NULL),
+breaks AS (SELECT DISTINCT g.prev, g.leave_date FROM gaps g JOIN cal ON d > g.prev AND d < g.leave_date),
+marked AS (SELECT days.emp_id, days.leave_date, sum(CASE WHEN days.prev IS NULL OR b.prev IS NOT NULL THEN 1 ELSE 0 END)
+             OVER (PARTITION BY days.emp_id ORDER BY days.leave_date) AS spell
+           FROM days LEFT JOIN breaks b ON b.prev = days.prev AND b.leave_date = days.leave_date)
+SELECT emp_id, min(leave_date) AS first_day, max(leave_date) AS last_day, count(*) AS work_days,
+       max(leave_date) - min(leave_date) + 1 AS calendar_days
+FROM marked GROUP BY emp_id, spell"""

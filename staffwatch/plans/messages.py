@@ -63,3 +63,7 @@ def message_redeliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def reserved_word_usage(spark: SparkSession, root: str) -> DataFrame:
     return ops.reserved_word_usage(flagged(spark, root), words(spark, root))
+
+
+def missed_reserved_words(spark: SparkSession, root: str) -> DataFrame:
+    return ops.missed_reserved_words(flagged(spark, root), words(spark, root))

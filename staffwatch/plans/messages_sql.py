@@ -124,3 +124,15 @@ FROM flagged f, LATERAL (SELECT unnest(f.words) AS word) w
 WHERE f.is_flagged = 'Yes' AND w.word IN (SELECT word FROM words WHERE word_list = 'marked')
 GROUP BY w.word
 """
+
+MISSED_RESERVED_WORDS_SQL = f"""
+WITH flags AS ({MESSAGE_FLAG_SQL}), reserved AS ({VOCABULARY_WORDS_SQL}),
+toks AS (SELECT msg_partition, msg_offset, ts, sender, unnest(string_split(message, ' ')) AS token,
+                generate_subscripts(string_split(message, ' '), 1) AS pos
+         FROM flags WHERE is_flagged = 'No'),
+firsts AS (SELECT msg_partition, msg_offset, ts, sender, token, min(pos) AS pos FROM toks
+           WHERE trim(token, ',.!?') <> '' AND lower(trim(token, ',.!?')) IN
+                 (SELECT lower(word) FROM reserved WHERE word_list = 'marked')
+           GROUP BY ALL)
+SELECT msg_partition, msg_offset, ts, sender, list(token ORDER BY pos) AS missed
+FROM firsts GROUP BY ALL"""

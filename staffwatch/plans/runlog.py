@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staffwatch.operators import runlog as ops
@@ -44,3 +46,10 @@ def run_log_append(spark: SparkSession, root: str) -> DataFrame:
         r = ops.feed_runs(read_table(spark, root, table), dataset, script, job_no, len(LOAD_JOBS))
         runs = r if runs is None else runs.unionByName(r)
     return ops.append_run_log(run_log(spark, root), runs)
+
+
+def landed_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Files no successful run reports, and reported files that never landed."""
+    landed = reduce(DataFrame.union, [read_table(spark, root, table).select("file_name")
+                                      for table, _, _ in LOAD_JOBS])
+    return ops.landed_file_audit(landed, run_log(spark, root))

@@ -38,3 +38,14 @@ SELECT f.run_id, f.dataset,
         ORDER BY s.execution_timestamp, s.run_id LIMIT 1)::BIGINT AS delay_seconds
 FROM run_log f WHERE f.status = 'Failed'
 """
+
+LANDED_FILE_AUDIT_SQL = """
+WITH landed AS (SELECT file_name FROM emp_feed UNION SELECT file_name FROM timeframe_feed
+                UNION SELECT file_name FROM quota_feed UNION SELECT file_name FROM holiday_feed
+                UNION SELECT file_name FROM leave_feed),
+named AS (SELECT DISTINCT run_id, status, unnest(string_split(file_processed, ',')) AS file_name FROM run_log),
+names AS (SELECT file_name FROM landed UNION SELECT file_name FROM named WHERE file_name <> '')
+SELECT n.file_name, count(*) FILTER (status = 'Success') AS successes, count(*) FILTER (status = 'Failed') AS failures,
+       CASE WHEN n.file_name NOT IN (SELECT file_name FROM landed) THEN 'unknown'
+            WHEN count(*) FILTER (status = 'Success') > 0 THEN 'loaded' ELSE 'pending' END AS state
+FROM names n LEFT JOIN named r ON r.file_name = n.file_name GROUP BY n.file_name"""

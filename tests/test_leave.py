@@ -18,6 +18,7 @@ JOBS = [
     ("leave_balance", leave_sql.LEAVE_BALANCE_SQL),
     ("monthly_leave_summary", leave_sql.MONTHLY_LEAVE_SUMMARY_SQL),
     ("orphan_leave_requests", leave_sql.ORPHAN_LEAVE_REQUESTS_SQL),
+    ("absence_spells", leave_sql.ABSENCE_SPELLS_SQL),
     ("leave_status_variants", leave_sql.LEAVE_STATUS_VARIANTS_SQL),
 ]
 

@@ -15,6 +15,7 @@ JOBS = [
     ("top_flagged_senders", messages_sql.TOP_FLAGGED_SENDERS_SQL),
     ("message_redeliveries", messages_sql.MESSAGE_REDELIVERIES_SQL),
     ("reserved_word_usage", messages_sql.RESERVED_WORD_USAGE_SQL),
+    ("missed_reserved_words", messages_sql.MISSED_RESERVED_WORDS_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ JOBS = [
     ("load_status_on_date", runlog_sql.LOAD_STATUS_ON_DATE_SQL),
     ("run_failures_by_dataset", runlog_sql.RUN_FAILURES_BY_DATASET_SQL),
     ("failed_run_recovery", runlog_sql.FAILED_RUN_RECOVERY_SQL),
+    ("landed_file_audit", runlog_sql.LANDED_FILE_AUDIT_SQL),
 ]
 
 
