@@ -47,9 +47,12 @@ def _path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
-def _files(batch: DataFrame) -> list[str]:
-    """The batch's landing files, for the run log (one row per file)."""
-    return [r[0] for r in batch.select("file_name").distinct().orderBy("file_name").collect()]
+def _landed(spark: SparkSession, landing: str, feed: str, run: dict) -> DataFrame:
+    """The feed's landed rows; ``run`` gets the files that hold them, none on an empty day."""
+    batch = read_feed_csv(spark, landing, feed)
+    files = batch.select("file_name").distinct().orderBy("file_name").collect()
+    run["file_processed"] = ",".join(r[0] for r in files) or None
+    return batch
 
 
 def _day_id(day) -> int:
@@ -59,11 +62,11 @@ def _day_id(day) -> int:
 
 def load_employee_day(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> int:
     """Append the employees first seen in one landing folder; returns rows written."""
-    batch = read_feed_csv(spark, landing, "emp")
     path = _path(warehouse, "employees")
     ensure_table(spark, path, EMPLOYEE_TABLE)
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "employee", "load_employees.py",
-                             script_type, _files(batch)) as run:
+                             script_type) as run:
+        batch = _landed(spark, landing, "emp", run)
         stored = spark.read.parquet(path)
         fresh = employees.append_employees(stored, batch).select("emp_name", "age", "emp_id")
         rows = fresh.count()
@@ -74,13 +77,13 @@ def load_employee_day(spark: SparkSession, landing: str, warehouse: str, script_
 
 def load_timeframe_day(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> None:
     """Merge one day's salary-history files; export the day's salary changes."""
-    batch = read_feed_csv(spark, landing, "timeframe")
     out = _path(warehouse, "timeframe")
     ensure_table(spark, loads.timeframe_paths(out)["picks"], loads.PICKS_SCHEMA, {"emp_bucket": -1})
-    day = batch.agg(F.max("landed_on")).first()[0]
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "timeframe", "load_timeframes.py",
-                             script_type, _files(batch)):
-        loads.timeframe_batch(out)(batch, _day_id(day))
+                             script_type) as run:
+        batch = _landed(spark, landing, "timeframe", run)
+        if run["file_processed"]:
+            loads.timeframe_batch(out)(batch, _day_id(batch.agg(F.max("landed_on")).first()[0]))
 
 
 def read_history(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -89,15 +92,15 @@ def read_history(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def load_leave_day(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> None:
     """Upsert one day's leave requests, rewriting only the touched year-month partitions."""
-    batch = read_feed_csv(spark, landing, "leave")
     out = _path(warehouse, "leave_load")
     ensure_table(spark, loads.leave_paths(out)["table"], loads.LEAVE_TABLE_SCHEMA,
                  {"leave_year": 0, "leave_month": 0})
-    day = batch.agg(F.max("landed_on")).first()[0]
-    holidays = spark.read.parquet(_path(warehouse, "holidays")).select("holiday_date")
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "leave", "load_leave.py",
-                             script_type, _files(batch)):
-        loads.leave_batch(holidays, out)(batch, _day_id(day))
+                             script_type) as run:
+        batch = _landed(spark, landing, "leave", run)
+        if run["file_processed"]:
+            holidays = spark.read.parquet(_path(warehouse, "holidays")).select("holiday_date")
+            loads.leave_batch(holidays, out)(batch, _day_id(batch.agg(F.max("landed_on")).first()[0]))
 
 
 def read_leave(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -106,11 +109,11 @@ def read_leave(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def load_quota_year(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> None:
     """Append the (employee, year) quotas a yearly file brings for the first time."""
-    batch = read_feed_csv(spark, landing, "quota")
     path = _path(warehouse, "quota")
     ensure_table(spark, path, QUOTA_TABLE, {"quota_year": 0})
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "quota", "load_quota.py",
-                             script_type, _files(batch)):
+                             script_type) as run:
+        batch = _landed(spark, landing, "quota", run)
         stored = spark.read.parquet(path).select("emp_id", "quota_year")
         fresh = leave_ops.load_quota(batch).join(stored, ["emp_id", "quota_year"], "left_anti")
         append_table(fresh.select("emp_id", "leave_quota", "landed_on", "quota_year"), path,
@@ -119,11 +122,11 @@ def load_quota_year(spark: SparkSession, landing: str, warehouse: str, script_ty
 
 def load_holiday_year(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> None:
     """Append a year's weekday holidays not yet in the calendar."""
-    batch = read_feed_csv(spark, landing, "holiday")
     path = _path(warehouse, "holidays")
     ensure_table(spark, path, HOLIDAY_TABLE, {"holiday_year": 0})
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "holiday", "load_holidays.py",
-                             script_type, _files(batch)):
+                             script_type) as run:
+        batch = _landed(spark, landing, "holiday", run)
         stored = spark.read.parquet(path).select("holiday_date")
         fresh = leave_ops.load_holidays(batch).join(stored, "holiday_date", "left_anti")
         append_table(fresh.select("holiday_date", "reason", "holiday_year"), path, ["holiday_year"])

@@ -70,3 +70,16 @@ def test_daily_loads_equal_full_loads(spark, small):
     notices = daily.publish_quota_notices(spark, wh, "2024-02-01")
     daily.publish_quota_notices(spark, wh, "2024-02-01")
     assert spark.read.text(os.path.join(wh, "notices")).count() == notices.count()
+
+
+def test_missing_folders_are_logged_as_failed_and_empty_days_succeed(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    wh, day = os.path.join(root, "wh"), os.path.join(root, "leave", "2024-01-02")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        daily.load_leave_day(spark, day, wh, "First Load")
+    os.makedirs(day)
+    with open(os.path.join(day, "empty.csv"), "w") as file:  # made up: a header without rows
+        file.write(",".join(f.name for f in FEED_CSV_SCHEMAS["leave"].fields) + "\n")
+    daily.load_leave_day(spark, day, wh, "First Load")
+    log = spark.read.parquet(os.path.join(wh, "run_log")).orderBy("run_id").collect()
+    assert [r.status for r in log] == ["Failed", "Success"]
