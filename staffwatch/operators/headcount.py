@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwatch.functions.dates import lit_date
+from staffwatch.functions.dates import is_weekend, lit_date
 
 
 def active_by_designation(history: DataFrame) -> DataFrame:
@@ -25,11 +25,11 @@ def headcount_as_of(history: DataFrame, day) -> DataFrame:
             .groupBy("designation").agg(F.count(F.lit(1)).alias("headcount")))
 
 
-def headcount_by_month(history: DataFrame, first_month, last_month) -> DataFrame:
-    """Headcount per designation at every month start in [first_month, last_month].
+def at_month_starts(history: DataFrame, first_month, last_month) -> DataFrame:
+    """The period in force of each employee at every month start in [first_month, last_month].
 
     Each period is expanded to the month starts it covers within the range — at most the
-    number of months in the range — then counted; no join against a month table.
+    number of months in the range; no join against a month table.
     """
     lo, hi = lit_date(first_month), lit_date(last_month)
     first_ms = F.greatest(lo, F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1))
@@ -37,10 +37,43 @@ def headcount_by_month(history: DataFrame, first_month, last_month) -> DataFrame
     last_ms = F.least(hi, F.trunc(F.coalesce(F.date_sub("end_date", 1), hi), "month"))
     months = F.when(first_ms <= last_ms,
                     F.sequence(first_ms, last_ms, F.expr("INTERVAL 1 MONTH")))
-    return (history.select("designation", F.explode(months).alias("month_start"))
+    return history.select(F.explode(months).alias("month_start"), "emp_id", "designation", "salary")
+
+
+def headcount_by_month(history: DataFrame, first_month, last_month) -> DataFrame:
+    """Headcount per designation at every month start in [first_month, last_month]."""
+    return (at_month_starts(history, first_month, last_month)
             .groupBy("month_start", "designation").agg(F.count(F.lit(1)).alias("headcount")))
 
 
+def daily_absence(history: DataFrame, leave: DataFrame, holidays: DataFrame, first_day, last_day) -> DataFrame:
+    """Employees and absentees per working day and designation, in [first_day, last_day].
+
+    Headcount is a running sum of arrivals less departures, so a period adds two rows however
+    long it lasts, and a designation has one row a day. Leave counts for the designation held
+    on its day, only while a period is in force. Days on which a designation has nobody are left out.
+    """
+    lo, hi = lit_date(first_day), lit_date(last_day)
+    none = F.lit(0).cast("long")
+    inside = history.where((F.col("start_date") <= hi) & (F.col("end_date").isNull() | (
+        F.col("end_date") > F.greatest("start_date", lo))))
+    step = F.array(F.struct(F.greatest("start_date", lo).alias("work_day"), F.lit(1).cast("long").alias("change")),
+                   F.struct(F.col("end_date").alias("work_day"), F.lit(-1).cast("long").alias("change")))
+    moves = inside.select("designation", F.inline(step)).where(F.col("work_day") <= hi)
+    away = leave.where((F.col("status") == "ACTIVE") & F.col("leave_date").between(lo, hi)).select("emp_id", "leave_date")
+    away = away.join(inside, "emp_id").where(_covers(F.col("leave_date")))
+    days = inside.select("designation").distinct().select("designation", F.explode(F.sequence(lo, hi)).alias("work_day"))
+    daily = (moves.select("designation", "work_day", "change", none.alias("away"))
+             .unionAll(away.select("designation", "leave_date", none, F.lit(1).cast("long")))
+             .unionAll(days.select("designation", "work_day", none, none))
+             .groupBy("designation", "work_day").agg(F.sum("change").alias("change"), F.sum("away").alias("absent")))
+    so_far = Window.partitionBy("designation").orderBy("work_day").rowsBetween(Window.unboundedPreceding, 0)
+    out = daily.select("work_day", "designation", F.sum("change").over(so_far).alias("headcount"), "absent")
+    return (out.where((F.col("headcount") > 0) & ~is_weekend("work_day"))
+            .join(holidays.select(F.col("holiday_date").alias("work_day")), "work_day", "left_anti")
+            .withColumn("absent_share", F.col("absent") / F.col("headcount")))
+
+
 def designation_tenure(history: DataFrame, as_of) -> DataFrame:
     """Days and periods per (employee, designation); open periods run to ``as_of``."""
     end = F.coalesce(F.col("end_date"), lit_date(as_of))

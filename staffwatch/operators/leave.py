@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffwatch.functions.dates import as_date, is_weekend, lit_date, weekdays_before, weekdays_between
@@ -253,6 +253,13 @@ def quota_notices(breaches: DataFrame) -> DataFrame:
                            notice_text(period, F.col("emp_id"), F.col("percent")).alias("notice"))
 
 
+def read_notices(spark: SparkSession, path: str) -> DataFrame:
+    """Notices read back from their text files, one folder per period."""
+    lines = spark.read.schema("value string, period string").text(path)
+    emp_id = F.regexp_extract("value", r"employee (-?\d+)", 1).cast("long")
+    return lines.select("period", emp_id.alias("emp_id"), F.col("value").alias("notice"))
+
+
 def leave_balance(leave: DataFrame, quota: DataFrame, as_of) -> DataFrame:
     """This year's quota, leave taken up to ``as_of``, leave booked after it, and the rest."""
     day = as_date(as_of)

@@ -21,6 +21,7 @@ from staffwatch.functions.dates import (MICROS_PER_DAY, as_utc, lit_utc, month_i
                                         month_start_of_index, utc_date, utc_midnight)
 from staffwatch.functions.salary import (DEACTIVATION_STRIKES, LADDER_COLUMNS, gross_up_sql,
                                          ladder_columns)
+from staffwatch.operators import headcount
 from staffwatch.operators.messages import flagged_only
 
 LEDGER_COLUMNS = (["emp_id", "designation", "salary", "status", "active_salary", "strike_cnt"]
@@ -215,9 +216,12 @@ def deactivations(strike_log_df: DataFrame) -> DataFrame:
             .select("emp_id", F.col("strike_time").alias("deactivated_at"), "strike_no"))
 
 
-def count_timeline(strike_log_df: DataFrame, first_month, last_month) -> DataFrame:
+def count_timeline(strike_log_df: DataFrame, first_month, last_month,
+                   with_first: bool = False) -> DataFrame:
     """Count and status of each struck employee at every month start after its first strike.
 
+    ``with_first`` adds the start of the first strike's own month.
+
     The count includes every event at or before the month start: the month start itself and
     strikes at exactly that instant.
     """
@@ -225,7 +229,7 @@ def count_timeline(strike_log_df: DataFrame, first_month, last_month) -> DataFra
     deact = deactivations(_until(strike_log_df, last_month)).select(
         "emp_id", F.col("deactivated_at"), F.col("strike_no").alias("_deact_no"))
     m0 = F.min("m").over(Window.partitionBy("emp_id"))
-    rows = traj.select("*", m0.alias("_m0")).where(F.col("m") > F.col("_m0"))
+    rows = traj.select("*", m0.alias("_m0")).where(F.lit(with_first) | (F.col("m") > F.col("_m0")))
     rows = rows.where(F.col("month_start").between(lit_utc(as_utc(first_month)),
                                                    lit_utc(as_utc(last_month))))
     rows = rows.join(deact, "emp_id", "left")
@@ -322,6 +326,17 @@ def reconcile_salaries(before: DataFrame, changes: DataFrame) -> DataFrame:
                       *ladder_columns()).select(LEDGER_COLUMNS)
 
 
+def payroll_register(history: DataFrame, strike_log_df: DataFrame, first_month, last_month) -> DataFrame:
+    """Designation, salary, live strikes and salary after strikes of everyone employed at each month start."""
+    staff = headcount.at_month_starts(history, first_month, last_month)
+    counts = count_timeline(strike_log_df, first_month, last_month, with_first=True)
+    rows = staff.join(counts, ["month_start", "emp_id"], "left").select(
+        "month_start", "emp_id", "designation", "salary",
+        F.coalesce("strike_cnt", F.lit(0)).alias("strike_cnt"), F.coalesce("status", F.lit("ACTIVE")).alias("status"))
+    return rows.select("*", *ladder_columns()).select(
+        *rows.columns, "active_salary", (F.col("salary") - F.col("active_salary")).alias("deduction"))
+
+
 def register_ledger_views(ledger: DataFrame, prefix: str = "ledger") -> None:
     """Read-only SQL views of a ledger: strike counts, and salaries before and after strikes."""
     ledger.select("emp_id", "strike_cnt").createOrReplaceTempView(f"{prefix}_strike_counts")

@@ -15,6 +15,7 @@ one gives the same tables as loading them all at once, and rerunning a day chang
 | leave | leave_year, leave_month | rewrite touched months |
 | reports/<name> | – | overwrite |
 | ledger_snapshot | snapshot_date | replace the day |
+| salary_ledger | applied_on | replace the day |
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ HOLIDAY_TABLE = T.StructType([T.StructField("holiday_date", T.DateType()),
                               T.StructField("reason", T.StringType()),
                               T.StructField("holiday_year", T.IntegerType())])
 
+SALARY_LEDGER = T.StructType([T.StructField("emp_id", T.LongType()), T.StructField("designation", T.StringType()),
+                              T.StructField("salary", T.LongType()), T.StructField("applied_on", T.DateType())])
+
 
 def _path(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
@@ -174,3 +178,37 @@ def snapshot_ledger(spark: SparkSession, warehouse: str, strike_log: DataFrame,
     replace_partitions(strikes.snapshot(ledger, at.date()), _path(warehouse, "ledger_snapshot"),
                        ["snapshot_date"])
 
+
+def apply_salary_changes(spark: SparkSession, warehouse: str, strike_log: DataFrame, day, loaded_on=None) -> None:
+    """Apply one landing day's salary changes to the stored ledger, keeping strikes.
+
+    Refuses to run unless the latest salary-history load of ``loaded_on`` (the day itself by
+    default) succeeded. The 07:00 snapshot is stored first. Each day's ledger is built from
+    the one of the day before, never from itself, so a rerun applies no change twice. The
+    first day starts from the exported seed ledger.
+    """
+    day = as_date(day)
+    at = dt.datetime.combine(day, dt.time(7), dt.timezone.utc)
+    path, log_path = _path(warehouse, "salary_ledger"), _path(warehouse, "run_log")
+    ensure_table(spark, path, SALARY_LEDGER, {"applied_on": "1970-01-01"})
+    with runlog.recorded_run(spark, log_path, "salary_ledger", "apply_salary_changes.py", runlog.INCREMENTAL):
+        loads_of_day = runlog.status_on_date(spark.read.parquet(log_path), loaded_on or day)
+        if loads_of_day.where((F.col("dataset") == "timeframe") & (F.col("status") == runlog.SUCCESS)).isEmpty():
+            raise RuntimeError(f"no successful salary-history load on {loaded_on or day}")
+        earlier = read_salary_ledger(spark, warehouse, day - dt.timedelta(days=1))
+        if earlier.isEmpty():
+            earlier = spark.read.parquet(_path(warehouse, "ledger_seed"))
+        stored = earlier.select("emp_id", "designation", "salary", F.lit("ACTIVE").alias("status"))
+        before = strikes.monthly_ledger(stored, strike_log, at)
+        replace_partitions(strikes.snapshot(before, day), _path(warehouse, "ledger_snapshot"), ["snapshot_date"])
+        changes = spark.read.parquet(loads.timeframe_paths(_path(warehouse, "timeframe"))["changes"])
+        after = strikes.reconcile_salaries(before, changes.where(F.col("landed_on") == F.lit(day)))
+        replace_partitions(after.select("emp_id", "designation", "salary", F.lit(day).alias("applied_on")),
+                           path, ["applied_on"])
+
+
+def read_salary_ledger(spark: SparkSession, warehouse: str, until) -> DataFrame:
+    """Designation and salary per employee after the last changes applied on or before a day."""
+    stored = spark.read.parquet(_path(warehouse, "salary_ledger")).where(F.col("applied_on") <= F.lit(as_date(until)))
+    last = stored.agg(F.max("applied_on")).first()[0]
+    return stored.where(F.col("applied_on") == F.lit(last)).drop("applied_on")

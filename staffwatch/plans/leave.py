@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffwatch.functions.dates import lit_date
+from staffwatch.operators import headcount
 from staffwatch.operators import leave as ops
-from staffwatch.plans.workforce import employee_load
+from staffwatch.plans.workforce import employee_load, history
+from staffwatch.session import fresh_dir
 from staffwatch.sources.feeds import read_table
+from staffwatch.sources.sinks import write_text_by_period
 
 UPCOMING_AS_OF = "2024-07-01"
 QUOTA_REPORT_AS_OF = "2025-06-01"
 NOTICE_FIRST_RUN, NOTICE_LAST_RUN = "2024-02-01", "2025-06-01"
 BALANCE_AS_OF = "2025-06-30"
 CALENDAR_FIRST_MONTH, CALENDAR_LAST_MONTH = "2024-01-01", "2025-12-01"
+COVER_FIRST_DAY, COVER_LAST_DAY = "2024-01-01", "2025-12-31"
 
 
 def _feeds(spark: SparkSession, root: str, landed_until=None):
@@ -111,3 +115,18 @@ def leave_status_variants(spark: SparkSession, root: str) -> DataFrame:
 def absence_spells(spark: SparkSession, root: str) -> DataFrame:
     holidays = ops.holiday_dates(read_table(spark, root, "holiday_feed"))
     return ops.absence_spells(leave_table(spark, root), holidays)
+
+
+def daily_absence_by_designation(spark: SparkSession, root: str) -> DataFrame:
+    """Staffing cover: employees and absentees per working day and designation."""
+    return headcount.daily_absence(history(spark, root), leave_table(spark, root),
+                                   ops.holiday_dates(read_table(spark, root, "holiday_feed")),
+                                   COVER_FIRST_DAY, COVER_LAST_DAY)
+
+
+def leave_quota_notice_files(spark: SparkSession, root: str) -> DataFrame:
+    """The quota notices as their text files hold them after every period was run twice."""
+    out = fresh_dir(spark, "leave_quota_notices")
+    for _ in range(2):
+        write_text_by_period(quota_breach_notices(spark, root), out, "period", "notice")
+    return ops.read_notices(spark, out)

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the leave jobs return, by brute force where that is clearer."""
 
-from staffwatch.plans.workforce_sql import EMPLOYEE_LOAD_SQL
+from staffwatch.plans.workforce_sql import EMPLOYEE_LOAD_SQL, VALID_PERIODS_CTE, history_cte
 
 HOLIDAYS_CTE = """
 hol AS (SELECT DISTINCT holiday_date FROM holiday_feed WHERE holiday_date IS NOT NULL)"""
@@ -190,3 +190,19 @@ marked AS (SELECT days.emp_id, days.leave_date, sum(CASE WHEN days.prev IS NULL
 SELECT emp_id, min(leave_date) AS first_day, max(leave_date) AS last_day, count(*) AS work_days,
        max(leave_date) - min(leave_date) + 1 AS calendar_days
 FROM marked GROUP BY emp_id, spell"""
+
+LEAVE_QUOTA_NOTICE_FILES_SQL = f"SELECT period, emp_id, notice FROM ({QUOTA_BREACH_NOTICES_SQL})"
+
+DAILY_ABSENCE_BY_DESIGNATION_SQL = ("WITH " + HOLIDAYS_CTE + "," + leave_cte() + "," + VALID_PERIODS_CTE + ","
+                                    + history_cte() + """,
+days AS (
+  SELECT CAST(d AS DATE) AS work_day
+  FROM generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY) g(d)
+  WHERE isodow(d) <= 5 AND CAST(d AS DATE) NOT IN (SELECT holiday_date FROM hol)
+)
+SELECT work_day, h.designation, count(*) AS headcount, count(l.emp_id) AS absent,
+       count(l.emp_id) / count(*) AS absent_share
+FROM days JOIN history h ON h.start_date <= work_day AND (h.end_date IS NULL OR h.end_date > work_day)
+LEFT JOIN leave l ON l.emp_id = h.emp_id AND l.leave_date = work_day AND l.status = 'ACTIVE'
+GROUP BY work_day, h.designation
+""")

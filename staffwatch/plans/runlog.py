@@ -7,16 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from staffwatch.operators import runlog as ops
+from staffwatch.plans import streams
 from staffwatch.sources.feeds import read_table
+from staffwatch.streaming import loads
 
 STATUS_DAY = "2025-03-03"
 
-# Daily load jobs and the feed each one reads.
-LOAD_JOBS = [("emp_feed", "employee", "load_employees.py"),
-             ("timeframe_feed", "timeframe", "load_timeframes.py"),
-             ("quota_feed", "quota", "load_quota.py"),
-             ("holiday_feed", "holiday", "load_holidays.py"),
-             ("leave_feed", "leave", "load_leave.py")]
+LANDED_FEEDS = ["emp_feed", "timeframe_feed", "quota_feed", "holiday_feed", "leave_feed"]
 
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
@@ -40,16 +37,13 @@ def failed_run_recovery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_log_append(spark: SparkSession, root: str) -> DataFrame:
-    """The run log extended with the runs of the daily loads over every landed day."""
-    runs = None
-    for job_no, (table, dataset, script) in enumerate(LOAD_JOBS):
-        r = ops.feed_runs(read_table(spark, root, table), dataset, script, job_no, len(LOAD_JOBS))
-        runs = r if runs is None else runs.unionByName(r)
-    return ops.append_run_log(run_log(spark, root), runs)
+    """The run log and, after it, the runs that ingesting every landed file has just recorded."""
+    out = streams.ingest_landed_files(spark, root)
+    return run_log(spark, root).unionByName(loads.read_ingest_runs(spark, out))
 
 
 def landed_file_audit(spark: SparkSession, root: str) -> DataFrame:
     """Files no successful run reports, and reported files that never landed."""
     landed = reduce(DataFrame.union, [read_table(spark, root, table).select("file_name")
-                                      for table, _, _ in LOAD_JOBS])
+                                      for table in LANDED_FEEDS])
     return ops.landed_file_audit(landed, run_log(spark, root))

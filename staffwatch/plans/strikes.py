@@ -143,3 +143,8 @@ def placeholder_senders(spark: SparkSession, root: str) -> DataFrame:
 
 def strikes_by_designation_month(spark: SparkSession, root: str) -> DataFrame:
     return ops.strikes_by_designation_month(workforce.history(spark, root), strike_events(spark, root))
+
+
+def payroll_register(spark: SparkSession, root: str) -> DataFrame:
+    return ops.payroll_register(workforce.history(spark, root), strikes(spark, root),
+                                workforce.TREND_FIRST_MONTH, workforce.TREND_LAST_MONTH)

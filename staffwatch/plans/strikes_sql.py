@@ -237,3 +237,24 @@ SELECT CAST(date_trunc('month', s.strike_time) AS DATE) AS month_start, h.design
 FROM strikes s LEFT JOIN (SELECT * FROM history WHERE status = 'ACTIVE') h ON h.emp_id = s.emp_id
 GROUP BY 1, 2
 """
+
+PAYROLL_REGISTER_SQL = (_base() + "," + monthly_trace_cte("TIMESTAMP '2025-06-01 00:00:00'") + """,
+months AS (
+  SELECT CAST(m AS DATE) AS month_start
+  FROM generate_series(DATE '2024-01-01', DATE '2025-06-01', INTERVAL 1 MONTH) t(m)
+),
+staff AS (
+  SELECT month_start, emp_id, designation, salary FROM months JOIN history
+    ON start_date <= month_start AND (end_date IS NULL OR end_date > month_start)
+),
+points AS (
+  SELECT s.month_start, s.emp_id, max(tr.i) AS i
+  FROM staff s JOIN trace tr ON tr.emp_id = s.emp_id AND tr.t <= CAST(s.month_start AS TIMESTAMP)
+  GROUP BY s.month_start, s.emp_id
+),
+counted AS (
+  SELECT s.*, coalesce(tr.cnt, 0) AS strike_cnt, CASE WHEN tr.deact THEN 'INACTIVE' ELSE 'ACTIVE' END AS status
+  FROM staff s LEFT JOIN points p ON p.month_start = s.month_start AND p.emp_id = s.emp_id
+  LEFT JOIN trace tr ON tr.emp_id = p.emp_id AND tr.i = p.i
+)
+SELECT *, salary - active_salary AS deduction FROM (SELECT *, """ + ladder_select() + " FROM counted)")

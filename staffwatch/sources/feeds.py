@@ -141,3 +141,14 @@ def read_feed_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     rows = (spark.read.schema(FEED_CSV_SCHEMAS[feed]).option("header", True)
             .option("mode", "PERMISSIVE").csv(path))
     return with_seq(with_landing(rows))
+
+
+def read_word_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the word-list files in a folder, as the stored ``word_lines`` table has them.
+
+    Lines are numbered from 1 within their file, which one task reads whole; a word list is
+    bounded by its language, not by the messages. Blank lines hold no words and are left out.
+    """
+    files = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value")
+    lines = files.select("file_name", F.posexplode(F.split("value", "\r?\n")).alias("at", "line"))
+    return lines.where(F.trim("line") != "").select("file_name", (F.col("at") + 1).alias("line_no"), "line")

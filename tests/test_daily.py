@@ -1,15 +1,18 @@
 """Daily loads from landing CSV folders equal the full loads over the same days."""
 
+import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pyspark.sql.functions as F
 import pytest
 
 from oracle import rows_of_spark
-from staffwatch.operators import employees, leave, timeframes
+from staffwatch.operators import employees, leave, messages, timeframes
 from staffwatch.plans import daily
-from staffwatch.sources.feeds import FEED_CSV_SCHEMAS, read_table
+from staffwatch.sources import sinks
+from staffwatch.sources.feeds import FEED_CSV_SCHEMAS, read_table, read_word_files
 
 
 def write_landing(feed_df, feed, root, days):
@@ -83,3 +86,64 @@ def test_missing_folders_are_logged_as_failed_and_empty_days_succeed(spark):
     daily.load_leave_day(spark, day, wh, "First Load")
     log = spark.read.parquet(os.path.join(wh, "run_log")).orderBy("run_id").collect()
     assert [r.status for r in log] == ["Failed", "Success"]
+
+
+def test_salary_changes_apply_once_and_only_after_their_load(spark):
+    wh = tempfile.mkdtemp(prefix="wh-")
+    day, today = dt.date(2024, 3, 5), dt.datetime.now(dt.timezone.utc).date()
+    seed = [(1, "Lead", 1000), (2, "Lead", 1000), (3, "Clerk", 500)]
+    spark.createDataFrame(seed, "emp_id long, designation string, salary long").write.parquet(f"{wh}/ledger_seed")
+    # One strike each for 1, 2 and the unknown sender 9; made up for the test.
+    struck = spark.createDataFrame([(e, dt.datetime(2024, 3, 2)) for e in (1, 2, 9)], "emp_id long, strike_time timestamp")
+    landed = os.path.join(wh, "landing", day.isoformat())
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        daily.load_timeframe_day(spark, landed, wh, "First Load")
+    with pytest.raises(RuntimeError, match="no successful"):
+        daily.apply_salary_changes(spark, wh, struck, day, loaded_on=today)
+    os.makedirs(landed)
+    with open(os.path.join(landed, "changes.csv"), "w") as file:
+        file.write("emp_id,designation,start_date,end_date,salary\n1,Head,1709596800,,900\n2,Head,1709596800,,1800\n"
+                   "4,Clerk,1709596800,,700\n9,Guard,1709596800,,300\n")
+    daily.load_timeframe_day(spark, landed, wh, "First Load")
+    for _ in range(2):
+        daily.apply_salary_changes(spark, wh, struck, day, loaded_on=today)
+        # 1 already earns 900 after its strike; 2 earns 1800 net of one strike, so 2000 before it.
+        assert rows_of_spark(daily.read_salary_ledger(spark, wh, day)) == [
+            (1, "Lead", 1000), (2, "Head", 2000), (3, "Clerk", 500), (4, "Clerk", 700), (9, "Guard", 300)]
+    snapshot = spark.read.parquet(f"{wh}/ledger_snapshot").select("emp_id", "active_salary", "strike_cnt")
+    assert rows_of_spark(snapshot) == [(1, 900, 1), (2, 900, 1), (3, 500, 0), (9, None, 1)]
+
+
+def test_a_rewrite_stopped_halfway_is_finished_by_the_rerun(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="rewrite-")
+    table, staging = f"{root}/table", f"{root}/staging"
+    spark.range(6).selectExpr("id", "id % 3 AS part").write.partitionBy("part").parquet(table)
+
+    def add_one():
+        stored = spark.read.parquet(table)
+        sinks.rewrite_partitions(stored.selectExpr("id + 1 AS id", "part"), table, ["part"], staging)
+
+    def stopped(*_):
+        shutil.rmtree(f"{table}/part=1")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "replace_partitions", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            add_one()
+    add_one()
+    assert rows_of_spark(spark.read.parquet(table).select("id")) == [(i,) for i in range(1, 7)]
+    add_one()
+    assert rows_of_spark(spark.read.parquet(table).select("id")) == [(i,) for i in range(2, 8)]
+
+
+def test_word_files_read_like_the_stored_lines(spark):
+    root = tempfile.mkdtemp(prefix="words-")
+    for name, text in {"vocab_words.json": '["a", "b"]\n\n["c"]\n', "reserved_words.json": '["b"]'}.items():
+        with open(os.path.join(root, name), "w") as file:
+            file.write(text)
+    lines = read_word_files(spark, root)
+    assert rows_of_spark(lines) == [("reserved_words.json", 1, '["b"]'), ("vocab_words.json", 1, '["a", "b"]'),
+                                    ("vocab_words.json", 3, '["c"]')]
+    assert rows_of_spark(messages.vocabulary_words(lines)) == [
+        ("marked", "b"), ("vocab", "a"), ("vocab", "b"), ("vocab", "c")]

@@ -19,6 +19,8 @@ JOBS = [
     ("monthly_leave_summary", leave_sql.MONTHLY_LEAVE_SUMMARY_SQL),
     ("orphan_leave_requests", leave_sql.ORPHAN_LEAVE_REQUESTS_SQL),
     ("absence_spells", leave_sql.ABSENCE_SPELLS_SQL),
+    ("daily_absence_by_designation", leave_sql.DAILY_ABSENCE_BY_DESIGNATION_SQL),
+    ("leave_quota_notice_files", leave_sql.LEAVE_QUOTA_NOTICE_FILES_SQL),
     ("leave_status_variants", leave_sql.LEAVE_STATUS_VARIANTS_SQL),
 ]
 

@@ -17,13 +17,14 @@ def test_matches_sql(spark, tables, name, sql):
     assert_same(getattr(runlog, name)(spark, tables), duck(tables), sql)
 
 
-def test_run_log_append_adds_one_run_per_landing_day(spark, tables):
-    out = runlog.run_log_append(spark, tables)
+def test_run_log_append_names_every_ingested_file(spark, tables):
     log = runlog.run_log(spark, tables)
+    out = runlog.run_log_append(spark, tables).cache()
+    new = out.join(log.select("run_id"), "run_id", "left_anti").collect()
     con = duck(tables)
-    days = sum(con.execute(f"SELECT count(DISTINCT landed_on) FROM {t}").fetchone()[0]
-               for t, _, _ in runlog.LOAD_JOBS)
-    assert out.count() == log.count() + days
-    assert out.select("run_id").distinct().count() == out.count()
-    firsts = out.where("script_type = 'First Load' AND script_name LIKE 'load_%'").count()
-    assert firsts >= len(runlog.LOAD_JOBS)
+    for table in runlog.LANDED_FEEDS:
+        runs = [r for r in new if r.dataset == table.removesuffix("_feed")]
+        files = con.execute(f"SELECT DISTINCT file_name FROM {table} WHERE file_name IS NOT NULL").fetchall()
+        assert {f for r in runs for f in r.file_processed.split(",")} == {f for f, in files}
+        assert {r.status for r in runs} == {"Success"}
+    assert out.count() == log.count() + len(new)

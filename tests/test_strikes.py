@@ -19,6 +19,7 @@ JOBS = [
     ("payroll_deduction_by_designation", strikes_sql.PAYROLL_DEDUCTION_BY_DESIGNATION_SQL),
     ("headcount_net_of_deactivation", strikes_sql.HEADCOUNT_NET_OF_DEACTIVATION_SQL),
     ("placeholder_senders", strikes_sql.PLACEHOLDER_SENDERS_SQL),
+    ("payroll_register", strikes_sql.PAYROLL_REGISTER_SQL),
     ("strikes_by_designation_month", strikes_sql.STRIKES_BY_DESIGNATION_MONTH_SQL),
 ]
 

@@ -9,7 +9,7 @@ from staffwatch.plans import leave, messages, runlog, strikes, workforce
 
 JOBS = [messages.daily_flag_rate, strikes.strike_ledger_monthly, strikes.strike_count_timeline,
         strikes.strike_ledger_rolling, runlog.load_status_on_date, workforce.timeframe_history_load,
-        leave.quota_breach_notices, runlog.run_log_append]
+        leave.quota_breach_notices, runlog.failed_run_recovery]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
