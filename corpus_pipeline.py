@@ -2,7 +2,7 @@
 
 Every stage reads all documents that the stage before kept, written as Parquet in between:
 
-1. ``identify_language``: documents whose language cannot be told go.
+1. ``identify_language``: documents whose language cannot be told go, as do mixed and untaught ones.
 2. ``drop_near_duplicates``: of every group of near copies the smallest ``doc_id`` stays.
 3. ``decontaminate``: benchmark passages are cut out; documents they dominate go.
 4. ``mix_sources``: documents are dropped or repeated until sources meet their target weights.
@@ -18,12 +18,17 @@ from staffwatch.llm import jaccard, language, mixing, sharding
 from staffwatch.llm.common import stored
 from staffwatch.sources.feeds import read_table
 
+# Least fit of a document to its language. Of held-out documents in one taught language nearly all
+# reach it; most that are half in another language, or wholly in an untaught one, do not.
+LEAST_FIT = 0.95
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach."""
+    """Keep documents that are clearly in one language that the labelled ones teach."""
     model = language.train(docs)
-    found = language.language_of(F.col("text"), model)["lang"]
-    return docs.withColumn("_lang", found).where(F.col("_lang") != language.UNKNOWN).drop("_lang")
+    clear = ((F.col("_found.lang") != language.UNKNOWN) & ~F.col("_found.ambiguous")
+             & (F.col("_found.fit") >= LEAST_FIT))
+    return docs.withColumn("_found", language.language_of(F.col("text"), model)).where(clear).drop("_found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Every language has a codeword of bits. One binary n-gram classifier per bit says which half of
 the languages a text belongs to. The decoder picks the codeword with the least loss over all
 bits, weighted by how reliable each bit's classifier is, so a few wrong bits do no harm. A text
-whose two best codewords are nearly as good is flagged as ambiguous.
+whose two best codewords are nearly as good is flagged as ambiguous. A text in several languages
+or in one that was never taught leaves bits undecided, so that no codeword fits it well.
 """
 
 from __future__ import annotations
@@ -49,15 +50,20 @@ class LanguageModel:
     bias: np.ndarray
     trust: np.ndarray  # of each bit
 
-    def predict(self, counts: np.ndarray, margin: float = 0.1) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, confidence from 0 to 1 and whether it is ambiguous, per row of counts."""
+    def predict(self, counts: np.ndarray, margin: float = 0.1,
+                ) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Language, confidence from 0 to 1, whether it is ambiguous, and fit, per row of counts.
+
+        The fit is the mean probability (geometric, by trust) of the bits of the language's codeword.
+        """
         bits = features(counts) @ self.weights + self.bias
         loss = np.logaddexp(0, -bits[:, None, :] * self.code[None]) @ self.trust
         likely = np.exp(loss.min(1, keepdims=True) - loss)
         likely /= likely.sum(1, keepdims=True)
         ranked = np.sort(likely, 1)
         gap = ranked[:, -1] - (ranked[:, -2] if likely.shape[1] > 1 else 0)
-        return [self.languages[i] for i in loss.argmin(1)], ranked[:, -1], gap < margin
+        fit = np.exp(-loss.min(1) / max(self.trust.sum(), 1e-9))
+        return [self.languages[i] for i in loss.argmin(1)], ranked[:, -1], gap < margin, fit
 
 
 def features(counts: np.ndarray) -> np.ndarray:
@@ -106,22 +112,22 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
 
 
 def language_of(text: Column, model: LanguageModel, margin: float = 0.1) -> Column:
-    """A struct per text: ``lang``, ``score`` (0 to 1) and ``ambiguous``.
+    """A struct per text: ``lang``, ``score`` (0 to 1), ``ambiguous`` and ``fit`` (0 to 1).
 
-    Null texts and texts without a letter are ``und`` with score 0 and are not ambiguous.
+    Null texts and texts without a letter are ``und`` with score and fit 0 and are not ambiguous.
     """
     sent = SparkSession.active().sparkContext.broadcast(model)
 
     def judged(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, lettered in batches:
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            ambiguous = np.zeros(len(texts), bool)
+            ambiguous, fit = np.zeros(len(texts), bool), np.zeros(len(texts))
             rows = np.flatnonzero(lettered.to_numpy(bool))
             for some in np.array_split(rows, len(rows) // 512 + 1):
                 if len(some):
                     counts = np.stack([ngram_counts(texts.iloc[i], SIZES, BUCKETS) for i in some])
-                    lang[some], score[some], ambiguous[some] = sent.value.predict(counts, margin)
-            yield pd.DataFrame({"lang": lang, "score": score, "ambiguous": ambiguous})
+                    lang[some], score[some], ambiguous[some], fit[some] = sent.value.predict(counts, margin)
+            yield pd.DataFrame({"lang": lang, "score": score, "ambiguous": ambiguous, "fit": fit})
 
-    return F.pandas_udf(judged, "lang string, score double, ambiguous boolean")(
+    return F.pandas_udf(judged, "lang string, score double, ambiguous boolean, fit double")(
         text.cast("binary"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))

@@ -28,3 +28,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     out = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.shard for r in out} == set(range(8)) and {r.doc_id for r in out} <= ids[2]
     assert not any(PASSAGE in r.text for r in out)
+
+
+def test_texts_in_no_clear_language_go(spark):
+    rng = random.Random(2)
+    sounds = {"aa": ["ka", "lo", "mi", "ta", "ru"], "bb": ["sch", "ung", "ein", "ver", "mo"],
+              "cc": ["eau", "tre", "qui", "oi", "ux"]}
+    prose = lambda lang, n: " ".join("".join(rng.choices(sounds[lang], k=4)) for _ in range(n))
+    rows = [(i, prose(lang, 80), lang) for i in range(300) for lang in [rng.choice(list(sounds))]]
+    clean = [(1000 + i, prose(lang, 80), None) for i in range(60) for lang in [rng.choice(list(sounds))]]
+    mixed = [(2000 + i, prose(a, 40) + " " + prose(b, 40), None)
+             for i in range(60) for a, b in [rng.sample(list(sounds), 2)]]
+    docs = spark.createDataFrame(rows + clean + mixed, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert {i for i, *_ in rows + clean} <= kept
+    assert len(kept & {i for i, *_ in mixed}) <= 12
