@@ -3,8 +3,9 @@
 Documents are counted by source and exact length. A source whose target exceeds its size is
 taken whole once or more; what remains of the target is a subset-sum problem over the length
 counts. The same share of every length fills most of it, and a bounded-knapsack dynamic
-programme picks how many documents of which lengths close the rest. Documents of a length are
-then picked in the order of a seeded hash.
+programme picks how many documents of which lengths close the rest. Where that misses the target,
+as with a few very long documents, a search over all documents, largest first, decides anew.
+Documents of a length are then picked in the order of a seeded hash.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from staffwatch.llm.common import WORD, stored
 
 CAP = 3
 WINDOW = 1 << 15  # words of a budget that the dynamic programme closes
+SUMS = 1 << 23  # sums that the search over all documents may hold, over all its steps
 
 
 def share_targets(sizes: dict[str | None, int], weights: Sequence[float] = (5, 2, 1),
@@ -48,16 +50,86 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int,
                window: int = WINDOW) -> np.ndarray:
     """How many documents of each length to take so that their words come nearest ``budget``.
 
-    Takes the same share of every length first, then long documents while more than ``window``
-    words are missing, and closes the rest by dynamic programming over the documents left. Up
-    to the window the sum is the largest reachable one that does not exceed the budget.
+    The same share of every length is kept where it can meet the budget as nearly as the lengths'
+    common divisor allows. Otherwise all documents are searched for the nearest sum on either side.
     """
-    take = np.zeros(len(lengths), dtype=np.int64)
+    lengths, counts = lengths.astype(np.int64), counts.astype(np.int64)
     total = int((lengths * counts).sum())
     if budget <= 0 or total == 0:
-        return take
+        return np.zeros(len(lengths), dtype=np.int64)
     if budget >= total:
-        return counts.astype(np.int64)
+        return counts
+    take = fit_share(lengths, counts, budget, window)
+    step = int(np.gcd.reduce(lengths[counts > 0]))
+    off = abs(budget - int((take * lengths).sum()))
+    if off <= min(budget % step, -budget % step):
+        return take
+    return search_sums(lengths, counts, budget, take)
+
+
+def in_powers(count: int) -> list[int]:
+    """Group sizes that add up to ``count`` and, in some choice, to every smaller number."""
+    groups, n = [], 1
+    while count > 0:
+        groups.append(min(n, count))
+        count -= n
+        n *= 2
+    return groups
+
+
+def search_sums(lengths: np.ndarray, counts: np.ndarray, budget: int, take: np.ndarray,
+                room: int = SUMS) -> np.ndarray:
+    """The choice of documents nearest ``budget``, or ``take`` if none is nearer.
+
+    Builds all sums that can still come nearer than the best one, largest groups of documents
+    first. The result is exact while a step has at most ``room`` sums divided by the number of
+    groups; beyond that, sums spread evenly over the range go on.
+    """
+    groups = sorted(((n * int(lengths[i]), i, n) for i in np.flatnonzero(lengths > 0)
+                     for n in in_powers(int(counts[i]))), reverse=True)
+    most, rest = max(room // len(groups), 16), sum(words for words, _, _ in groups)
+    best, end, at = abs(budget - int((take * lengths).sum())), None, 0
+    steps = [np.zeros(1, np.int64)]
+    if budget < best:
+        best, end = budget, 0
+    for k, (words, _, _) in enumerate(groups, 1):
+        rest -= words
+        sums = np.union1d(steps[-1], steps[-1] + words)
+        near = int(np.abs(sums - budget).argmin())
+        if abs(int(sums[near]) - budget) < best:
+            best, end, at = abs(int(sums[near]) - budget), k, int(sums[near])
+        steps.append(sums)
+        if best == 0:
+            break
+        sums = sums[(sums < budget + best) & (sums + rest > budget - best)]
+        if len(sums) > most:
+            # The lowest and the highest of each stretch, so that both ends of the range stay.
+            stretch = (sums - sums[0]) // ((int(sums[-1]) - int(sums[0])) // (most // 2) + 1)
+            turn = np.flatnonzero(np.diff(stretch)) + 1
+            sums = sums[np.unique(np.concatenate(([0], turn - 1, turn, [len(sums) - 1])))]
+        if not len(sums):
+            break
+        steps[-1] = sums
+    if end is None:
+        return take
+    take = np.where(lengths > 0, 0, take)
+    for k in range(end, 0, -1):
+        words, i, n = groups[k - 1]
+        before = steps[k - 1]
+        place = np.searchsorted(before, at)
+        if place == len(before) or before[place] != at:
+            take[i] += n
+            at -= words
+    return take
+
+
+def fit_share(lengths: np.ndarray, counts: np.ndarray, budget: int, window: int) -> np.ndarray:
+    """Documents of each length, near the same share of all, with at most ``budget`` words.
+
+    Takes that share first, then long documents while more than ``window`` words are missing, and
+    closes the rest by dynamic programming over the documents left.
+    """
+    total = int((lengths * counts).sum())
     take = np.minimum((counts * (budget / total)).astype(np.int64), counts)
     left = budget - int((take * lengths).sum())
     order = [i for i in np.argsort(-lengths) if lengths[i] > 0]
@@ -70,11 +142,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int,
         left -= n * int(lengths[i])
     parts = []  # (length index, documents) with the counts split into powers of two
     for i in reversed(order):
-        room, n = min(int(counts[i] - take[i]), left // int(lengths[i])), 1
-        while room > 0:
-            parts.append((i, min(n, room)))
-            room -= n
-            n *= 2
+        parts += [(i, n) for n in in_powers(min(int(counts[i] - take[i]), left // int(lengths[i])))]
     limit, sums, steps = (1 << (min(left, 2 * window) + 1)) - 1, 1, []
     for i, n in parts:
         grown = (sums | (sums << (n * int(lengths[i])))) & limit

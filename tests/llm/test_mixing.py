@@ -17,19 +17,30 @@ def test_targets_by_hand():
     assert share_targets({}) == {}
 
 
-def test_budget_is_the_nearest_reachable_sum_below():
+def test_budget_is_the_nearest_reachable_sum():
     rng = np.random.default_rng(3)
     for _ in range(60):
         lengths = rng.choice(np.arange(3, 40), 4, replace=False)
         counts = rng.integers(0, 4, 4)
         total = int((lengths * counts).sum())
-        for budget in (0, total // 3, total // 2, total):
+        reachable = {int((np.array(n) * lengths).sum())
+                     for n in itertools.product(*[range(c + 1) for c in counts])}
+        for budget in (0, total // 3, total // 2, total * 4 // 5, total):
             take = fit_budget(lengths, counts, budget)
             assert (take <= counts).all() and (take >= 0).all()
-            share = (counts * (budget / total)).astype(int) if total else counts * 0
-            best = max(s for n in itertools.product(*[range(a, b + 1) for a, b in zip(share, counts)])
-                       if (s := int((np.array(n) * lengths).sum())) <= budget)
-            assert int((take * lengths).sum()) == best
+            assert abs(int((take * lengths).sum()) - budget) == min(abs(s - budget) for s in reachable)
+
+
+@pytest.mark.parametrize("lengths, counts, budget, nearest", [
+    ([100, 1000], [4, 1], 1120, 1100),
+    ([50, 1_000_000], [10_000, 1], 1_200_000, 1_200_000),
+    ([50, 1_000_000_000], [10_000_000, 1], 1_200_000_000, 1_200_000_000),
+    ([4_000_000, 5_000_000, 7_000_000], [1, 1, 1], 9_000_000, 9_000_000),
+    ([10, 95], [3, 1], 90, 95),
+])
+def test_few_long_documents_meet_the_budget(lengths, counts, budget, nearest):
+    take = fit_budget(np.array(lengths), np.array(counts), budget)
+    assert (take <= counts).all() and int((take * lengths).sum()) == nearest
 
 
 def test_long_documents_beyond_the_window():
