@@ -31,6 +31,7 @@ LOOK_ALIKES = str.maketrans("аеорсухіјѕԁһԛԝАВЕКМНОРСТУ
                             "aeopcyxijsdhqwABEKMHOPCTYXIJSaopviABEZHIKMNOPTYX")
 LOOK_ALIKES |= {0xFEE0 + c: c for c in range(0x21, 0x7F)}  # full-width forms of ASCII
 LOOK_ALIKES |= {first + d: 48 + d for first in (0x660, 0x6F0, 0x966) for d in range(10)}
+LOOK_ALIKES |= {0x130: 73, 0x131: 105, 0x17F: 115, 0x212A: 75}  # other cases of I, i, s and K
 LOOK_ALIKES |= {0xFE6B: 64, 0x2024: 46, 0x3002: 46, 0x2010: 45, 0x2011: 45, 0x2013: 45, 0xA0: 32}
 DIGIT_WORDS = dict(zero="0", one="1", two="2", three="3", four="4", five="5", six="6", seven="7",
                    eight="8", nine="9")
@@ -44,8 +45,10 @@ DISGUISE = re.compile(
     rf"|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|(?:{WORDS})\b))"
     rf"|\b(?P<digit>{WORDS})\b(?:[\x20-]{{1,2}}(?=[0-9]|(?:{WORDS})\b))?", re.IGNORECASE)
 # What a lower-case text must hold for any rewriting to matter.
-CUE = re.compile(rf"{OPEN}(?:at|@|dot|\.){CLOSE}")
-SPELLED = re.compile(rf"(?:{WORDS})[\x20-]{{1,2}}(?:{WORDS}|[0-9])")
+CUE = re.compile(rf"{OPEN}(?:at|@|dot|\.){CLOSE}|plus\s{{1,3}}(?:[0-9]|{WORDS})")
+# A spelled digit matters beside another digit, with only what may part digits in between.
+GAP = r"[\x20().-]+"
+SPELLED = re.compile(rf"(?:{WORDS}){GAP}(?:{WORDS}|[0-9])|[0-9]{GAP}(?:{WORDS})")
 ODD = re.compile("[\u200b-\u200d\u2060\ufeff\xad" + "".join(map(chr, sorted(LOOK_ALIKES))) + "]")
 
 Span = tuple[int, int, str]

@@ -6,6 +6,7 @@ All addresses and numbers here are made up for the tests.
 import random
 import re
 
+from staffwatch.llm import personal
 from staffwatch.llm.personal import all_spans, find_personal_data, luhn, plain_spans, redact
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -49,6 +50,24 @@ def test_disguises_map_back_to_their_source():
     assert found("ring +49\u200b30 1234567") == [("phone", "+49\u200b30 1234567")]
 
 
+def test_a_single_disguise_is_enough():
+    assert found("call plus 49 30 1234567") == [("phone", "plus 49 30 1234567")]
+    assert found("card 4111 1111 1111 111 one") == [("card", "4111 1111 1111 111 one")]
+    assert found("host 10.0.0.one") == [("ip", "10.0.0.one")]
+    assert found("ring +49 (30) 1234-ſeven") == [("phone", "+49 (30) 1234-ſeven")]
+
+
+def test_the_quick_test_never_changes_the_spans(monkeypatch):
+    rng = random.Random(5)
+    parts = ["4111 1111 1111 111", "+49 30 12345", "10.0.0", "1", "7", "one", "Two", "ſix", "fıve", "plus", "PLUS ", "at",
+             "dot", "(at)", "[dot]", "@", ".", "-", "(", ")", " ", " ", " ", "\n", "jo", "mail", "com", "é", "\u200b"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(2, 12))) for _ in range(60_000)]
+    quick = [all_spans(t, plain_spans(t)) for t in texts]
+    monkeypatch.setattr(personal, "is_disguised", lambda text: True)
+    for text, spans in zip(texts, quick, strict=True):
+        assert spans == all_spans(text, plain_spans(text)), text
+
+
 def test_plain_prose_and_plain_finds_stay():
     for text in ("We met at noon. One dot remained.", "at one two three", "", "look at this (at last)"):
         assert found(text) == []
