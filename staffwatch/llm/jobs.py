@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staffwatch.llm import decontaminate, jaccard, language, maxent, mixing, neighbours, personal, sharding, toxicity, urls
+from staffwatch.llm import alignment, decontaminate, jaccard, language, maxent, mixing, neighbours, personal, sharding, toxicity, urls
 from staffwatch.llm.common import id_bucket
 from staffwatch.sources.feeds import read_table
 
@@ -93,3 +95,13 @@ def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty nearest embeddings of every twentieth one."""
     return neighbours.search(read_table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def token_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level BPE and a sentencepiece vocabulary cut each document, and how common its links are.
+
+    ``tokenizer_dir`` holds both files; the default is the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return alignment.align(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                           os.path.join(folder, "piece_bpe_32k.model"))
