@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staffwatch.llm import alignment, decontaminate, jaccard, language, maxent, mixing, neighbours, personal, sharding, toxicity, urls
+from staffwatch.llm import alignment, decontaminate, jaccard, language, maxent, mixing, neighbours, personal, resampling, sharding, toxicity, urls
 from staffwatch.llm.common import id_bucket
 from staffwatch.sources.feeds import read_table
 
@@ -105,3 +105,8 @@ def token_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return alignment.align(read_table(spark, sf_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                            os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tenth of all documents that reads most like the benchmark, ranked, and every document's score."""
+    return resampling.resample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
