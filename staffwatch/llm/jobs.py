@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from staffwatch.llm import alignment, decontaminate, jaccard, language, maxent, mixing, neighbours, personal, resampling, sharding, toxicity, urls
+from staffwatch.llm import alignment, decontaminate, jaccard, language, maxent, mixing, neighbours, personal, resampling
+from staffwatch.llm import secrets, sharding, toxicity, urls
 from staffwatch.llm.common import id_bucket
 from staffwatch.sources.feeds import read_table
 
@@ -71,6 +72,15 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
                         F.array_join("spans", ",").alias("spans"))
 
 
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds secrets: counts of those that patterns name, and all spans."""
+    found = secrets.find_secrets(read_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s.startswith(kind + ":"))).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
+                        F.array_join("spans", ",").alias("spans"))
+
+
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     held_out = id_bucket(F.col("doc_id"), 3) == 1
