@@ -74,13 +74,16 @@ def pick_period_rows(periods: DataFrame) -> DataFrame:
     remaining ties (same designation, other end) go to the earliest end, then the last seq.
     The result carries ``landed_on`` so a later batch can be merged with the same rule.
     """
-    order = ([-F.unix_date("landed_on")] + desc_key(F.col("salary"))
-             + [F.col("end_day").isNull().cast("int")] + asc_key(F.col("designation"))
-             + asc_key(F.col("end_day")) + [-F.col("seq")])
-    return pick_first(periods, ["emp_id", "start_day"], order,
+    return pick_first(periods, ["emp_id", "start_day"], [-F.unix_date("landed_on")] + _best_of_day(),
                       ["designation", "salary", "end_day", "landed_on", "seq"])
 
 
+def _best_of_day() -> list[F.Column]:
+    """The order among rows of one landing day that hold the same employee and start."""
+    return (desc_key(F.col("salary")) + [F.col("end_day").isNull().cast("int")] + asc_key(F.col("designation"))
+            + asc_key(F.col("end_day")) + [-F.col("seq")])
+
+
 def chain_periods(picked: DataFrame) -> DataFrame:
     """Close each period at the next period's start; the last keeps its own end.
 
@@ -117,6 +120,67 @@ def merge_history_picks(stored_picks: DataFrame, batch_feed: DataFrame) -> DataF
     return pick_period_rows(old.unionByName(batch.select(old.columns)))
 
 
+def history_versions(feed: DataFrame) -> DataFrame:
+    """Every state the stored history had, landing day by landing day.
+
+    A row holds a period as it stood from ``stored_from`` until the landing day ``stored_until``
+    (null: it still stands). The rows that stand on a day are the history built from the files
+    landed by then.
+
+    A period changes when a row for its own start lands, or when a start lands that becomes its
+    next one. Starts mostly land in order, so the next start is final once it has landed; only
+    starts that landed before the one in front of them are kept as candidates for the time between.
+    """
+    held = F.struct("landed_on", "designation", "salary", "end_day")
+    daily = pick_first(valid_periods(feed).repartition("emp_id"), ["emp_id", "start_day", "landed_on"],
+                       _best_of_day(), ["designation", "salary", "end_day"])
+    starts = daily.groupBy("emp_id", "start_day").agg(F.array_sort(F.collect_list(held)).alias("rows"),
+                                                      F.min("landed_on").alias("first"))
+    w = Window.partitionBy("emp_id").orderBy("start_day")
+    place = F.struct(F.col("first").alias("landed_on"), F.col("start_day").alias("next_start"))
+    starts = starts.withColumn("early", F.when(F.col("first") < F.lag("first").over(w), place))
+    starts = starts.select("emp_id", "start_day", "rows", "first", F.array_compact(F.concat(
+        F.array(F.lead(place).over(w)),
+        F.collect_list("early").over(w.rowsBetween(2, Window.unboundedFollowing)))).alias("later"))
+    days = F.array_union(F.transform("rows", lambda r: r["landed_on"]),
+                         F.transform("later", lambda n: F.greatest(n["landed_on"], F.col("first"))))
+    states = starts.select("*", F.explode(days).alias("stored_from")).select(
+        "emp_id", F.col("start_day").alias("start_date"), "stored_from",
+        F.element_at(F.filter("rows", lambda r: r["landed_on"] <= F.col("stored_from")), -1).alias("row"),
+        F.array_min(F.transform(F.filter("later", lambda n: n["landed_on"] <= F.col("stored_from")),
+                                lambda n: n["next_start"])).alias("next_start")).select(
+        "emp_id", "start_date", "stored_from", "row.designation",
+        F.coalesce("next_start", "row.end_day").alias("end_date"), "row.salary").select("*", _status("end_date"))
+    # Days on which nothing changed join the state before them.
+    by_day = Window.partitionBy("emp_id", "start_date").orderBy("stored_from")
+    state = F.struct("designation", "end_date", "salary", "status")
+    changed = states.withColumn("_same", state.eqNullSafe(F.lag(state).over(by_day))).where(~F.col("_same"))
+    return changed.select("emp_id", "start_date", "stored_from", F.lead("stored_from").over(by_day).alias("stored_until"),
+                          "designation", "end_date", "salary", "status")
+
+
+def merge_versions(stored: DataFrame, history: DataFrame, day) -> DataFrame:
+    """Bring stored versions up to ``day``, on which ``history`` became the history of some employees.
+
+    Returns all versions of these employees: what changed ends on ``day`` and its new state starts
+    then. Merging the same day again changes nothing.
+    """
+    keys, values = ["emp_id", "start_date"], ["designation", "end_date", "salary", "status"]
+    stored = stored.join(history.select("emp_id").distinct(), "emp_id", "left_semi")
+    now = history.select(*keys, F.struct(*values).alias("_new"))
+    # A state that an earlier attempt opened on this very day is decided anew.
+    before = stored.where(F.col("stored_from") < F.lit(day)).withColumn(
+        "stored_until", F.when(F.col("stored_until") < F.lit(day), F.col("stored_until")))
+    standing = before.where(F.col("stored_until").isNull()).select(*keys, "stored_from", F.struct(*values).alias("_old"))
+    both = standing.join(now, keys, "full_outer")
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+    kept = both.where(F.col("_old").isNotNull()).select(
+        *keys, "stored_from", F.when(~same, F.lit(day)).cast("date").alias("stored_until"), "_old.*")
+    opened = both.where(~same & F.col("_new").isNotNull()).select(
+        *keys, F.lit(day).cast("date").alias("stored_from"), F.lit(None).cast("date").alias("stored_until"), "_new.*")
+    return before.where(F.col("stored_until").isNotNull()).unionByName(kept).unionByName(opened)
+
+
 def open_period_conflicts(feed: DataFrame) -> DataFrame:
     """Employees whose landing day carries more than one open period (distinct start days)."""
     open_rows = valid_periods(feed).where(F.col("end_day").isNull())

@@ -48,6 +48,11 @@ def timeframe_history_load(spark: SparkSession, root: str) -> DataFrame:
     return history(spark, root)
 
 
+def timeframe_daily_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The stored salary history as it stood after every landing day."""
+    return timeframes.history_versions(timeframe_feed(spark, root))
+
+
 def timeframe_history_changes(spark: SparkSession, root: str) -> DataFrame:
     return timeframes.history_changes(history(spark, root, CHANGES_BEFORE),
                                       history(spark, root, CHANGES_AFTER))

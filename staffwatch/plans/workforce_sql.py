@@ -79,6 +79,33 @@ TIMEFRAME_HISTORY_CHANGES_SQL = ("WITH " + VALID_PERIODS_CTE + ","
 SELECT * FROM after EXCEPT SELECT * FROM before
 """)
 
+# The history is rebuilt for every landing day; then equal neighbours are joined.
+TIMEFRAME_DAILY_BATCHES_SQL = "WITH " + VALID_PERIODS_CTE + """,
+days AS (SELECT DISTINCT landed_on AS d FROM timeframe_feed),
+picked AS (
+  SELECT * FROM (
+    SELECT d, p.*, row_number() OVER (
+      PARTITION BY d, emp_id, start_day
+      ORDER BY landed_on DESC, salary DESC NULLS LAST, (end_day IS NULL) ASC,
+               designation ASC NULLS LAST, end_day ASC NULLS LAST, seq DESC) AS rn
+    FROM days JOIN valid_periods p ON landed_on <= d) WHERE rn = 1
+),
+built AS (
+  SELECT d, emp_id, start_day AS start_date, designation, salary,
+         coalesce(lead(start_day) OVER (PARTITION BY d, emp_id ORDER BY start_day), end_day) AS end_date
+  FROM picked
+),
+marked AS (
+  SELECT *, lag(d) OVER w IS NULL OR designation IS DISTINCT FROM lag(designation) OVER w
+            OR salary IS DISTINCT FROM lag(salary) OVER w OR end_date IS DISTINCT FROM lag(end_date) OVER w AS changed
+  FROM built WINDOW w AS (PARTITION BY emp_id, start_date ORDER BY d)
+)
+SELECT emp_id, start_date, d AS stored_from,
+       lead(d) OVER (PARTITION BY emp_id, start_date ORDER BY d) AS stored_until,
+       designation, end_date, salary, CASE WHEN end_date IS NULL THEN 'ACTIVE' ELSE 'INACTIVE' END AS status
+FROM marked WHERE changed
+"""
+
 OPEN_PERIOD_CONFLICTS_SQL = "WITH " + VALID_PERIODS_CTE + """
 SELECT emp_id, landed_on, count(DISTINCT start_day) AS open_periods
 FROM valid_periods WHERE end_day IS NULL

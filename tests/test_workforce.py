@@ -9,6 +9,7 @@ JOBS = [
     ("timeframe_quarantine", workforce_sql.TIMEFRAME_QUARANTINE_SQL),
     ("timeframe_normalize", workforce_sql.TIMEFRAME_NORMALIZE_SQL),
     ("timeframe_history_load", workforce_sql.TIMEFRAME_HISTORY_LOAD_SQL),
+    ("timeframe_daily_batches", workforce_sql.TIMEFRAME_DAILY_BATCHES_SQL),
     ("timeframe_history_changes", workforce_sql.TIMEFRAME_HISTORY_CHANGES_SQL),
     ("open_period_conflicts", workforce_sql.OPEN_PERIOD_CONFLICTS_SQL),
     ("salary_changes_extract", workforce_sql.SALARY_CHANGES_EXTRACT_SQL),
