@@ -50,3 +50,19 @@ def ladder_columns(salary: str = "salary", strike_cnt: str = "strike_cnt") -> li
              .otherwise(F.lit(0).cast("long"))
              .alias(f"strike_{k}_salary"))
     return cols
+
+
+def settle_changes(changes: str, designation: str, salary: str) -> Column:
+    """Base salary and designation after a list of salary changes, each applied to the result of the last.
+
+    ``changes`` is an array of structs ``designation, salary, strike_cnt`` in the order they apply;
+    ``designation`` and ``salary`` are what holds before the first. A change equal to the salary after
+    strikes changes nothing; one for an employee without a salary is the base; any other is net of
+    strikes and grossed up. A null salary equals nothing and is stored as null.
+    """
+    k = f"least(c.strike_cnt, {LADDER_STEPS})"
+    return F.expr(f"""aggregate({changes}, struct({designation} AS designation, CAST({salary} AS BIGINT) AS salary),
+        (held, c) -> CASE
+            WHEN coalesce(c.salary = {ladder_step_sql('held.salary', k)}, false) THEN held
+            WHEN held.salary IS NULL THEN struct(c.designation AS designation, c.salary AS salary)
+            ELSE struct(c.designation AS designation, {gross_up_sql('c.salary', k)} AS salary) END)""")

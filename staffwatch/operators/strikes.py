@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffwatch.functions.dates import (MICROS_PER_DAY, as_utc, lit_utc, month_index_of_ts,
+from staffwatch.functions.dates import (MICROS_PER_DAY, as_utc, lit_utc, month_index, month_index_of_ts,
                                         month_start_of_index, utc_date, utc_midnight)
 from staffwatch.functions.salary import (DEACTIVATION_STRIKES, LADDER_COLUMNS, gross_up_sql,
-                                         ladder_columns)
+                                         ladder_columns, settle_changes)
 from staffwatch.operators import headcount
 from staffwatch.operators.messages import flagged_only
 
@@ -326,6 +326,49 @@ def reconcile_salaries(before: DataFrame, changes: DataFrame) -> DataFrame:
                       *ladder_columns()).select(LEDGER_COLUMNS)
 
 
+def counts_on_days(strikes: DataFrame, days: DataFrame, hour: int = 7) -> DataFrame:
+    """Live count of each (``emp_id``, ``day``) at ``hour`` UTC of that day, under the monthly cooldown.
+
+    Strikes are counted per employee and day first, so what follows has a row per employee and day
+    with a strike or a question, however many messages an employee sends.
+    """
+    # A strike counts from the first day whose hour it does not come after.
+    since = F.unix_micros("strike_time") - F.lit(hour * 3_600_000_000 + 1)
+    per_day = strikes.groupBy("emp_id", F.date_from_unix_date(
+        (F.floor(since / F.lit(MICROS_PER_DAY)) + 1).cast("int")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    asked = days.select("emp_id", "day").distinct().withColumns({"n": F.lit(0).cast("long"), "asked": F.lit(True)})
+    upto = F.sum("n").over(Window.partitionBy("emp_id").orderBy("day"))
+    asked = (asked.unionByName(per_day.withColumn("asked", F.lit(False))).withColumn("upto", upto).where("asked")
+             .select("emp_id", "day", "upto", month_index(F.col("day")).alias("m")))
+    months = monthly_trajectory(strikes, days.agg(utc_midnight(F.max("day"))).scalar())
+    found = asked.join(months.select("emp_id", "m", "n_before", "start_cnt", "deact_no"), ["emp_id", "m"], "left")
+    count = F.when(F.col("upto") >= F.col("deact_no"), F.lit(DEACTIVATION_STRIKES) + F.col("upto") - F.col("deact_no")) \
+        .otherwise(F.col("start_cnt") + F.col("upto") - F.col("n_before"))
+    return found.select("emp_id", "day", F.coalesce(count, F.lit(0)).cast("int").alias("strike_cnt"))
+
+
+def keep_up_salaries(seed: DataFrame, changes: DataFrame, strikes: DataFrame) -> DataFrame:
+    """Designation and base salary of everyone after all salary changes, each applied once and in order.
+
+    ``changes`` holds one row per landing day and employee; each is judged by the strikes live at
+    07:00 UTC of its day and by the salary that the change before it left. An employee's changes are
+    folded in one row, whose length the landing days bound.
+    """
+    counts = counts_on_days(strikes, changes.select("emp_id", F.col("landed_on").alias("day")))
+    judged = changes.join(counts.withColumnRenamed("day", "landed_on"), ["emp_id", "landed_on"])
+    lists = judged.groupBy("emp_id").agg(F.array_sort(F.collect_list(
+        F.struct("landed_on", "designation", "salary", "strike_cnt"))).alias("changes"))
+    held = seed.select("emp_id", "designation", "salary").join(lists, "emp_id", "full_outer")
+    settled = settle_changes("changes", "designation", "salary")
+    return held.select("emp_id", F.when(F.col("changes").isNull(), F.struct("designation", "salary"))
+                       .otherwise(settled).alias("_held")).select("emp_id", "_held.*")
+
+
+def stored_ledger(stored: DataFrame, strikes: DataFrame, as_of) -> DataFrame:
+    """The ledger at ``as_of`` over stored salaries, with placeholders for others struck by then."""
+    return monthly_ledger(stored.withColumn("status", F.lit("ACTIVE")), strikes, as_of)
+
+
 def payroll_register(history: DataFrame, strike_log_df: DataFrame, first_month, last_month) -> DataFrame:
     """Designation, salary, live strikes and salary after strikes of everyone employed at each month start."""
     staff = headcount.at_month_starts(history, first_month, last_month)

@@ -85,6 +85,16 @@ def salary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return ops.reconcile_salaries(before, changes)
 
 
+def salary_ledger_upkeep(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ledger after every landing day's salary changes were applied to it once."""
+    feed = workforce.timeframe_feed(spark, root)
+    first = F.col("landed_on") == feed.agg(F.min("landed_on")).scalar()
+    seed = ops.seed_ledger(timeframes.build_history(feed.where(first)))
+    strikes_df = strike_events(spark, root)
+    stored = ops.keep_up_salaries(seed, timeframes.salary_changes(feed.where(~first)), strikes_df)
+    return ops.stored_ledger(stored, strikes_df, LEDGER_AS_OF)
+
+
 def strike_count_view(spark: SparkSession, root: str) -> DataFrame:
     return monthly(spark, root).select("emp_id", "strike_cnt")
 

@@ -185,6 +185,43 @@ SELECT emp_id, designation, salary, status, CAST(strike_cnt AS INTEGER) AS strik
 FROM applied
 """)
 
+# Every change in turn meets the salary that the one before it left.
+SALARY_LEDGER_UPKEEP_SQL = (_base() + "," + monthly_trace_cte(LEDGER_AS_OF) + "," + history_cte("2024-01-01", "seed") + """,
+changes AS (
+  SELECT emp_id, landed_on, designation, salary, row_number() OVER (PARTITION BY emp_id ORDER BY landed_on) AS n
+  FROM (SELECT *, row_number() OVER (PARTITION BY landed_on, emp_id
+          ORDER BY start_day DESC, salary DESC NULLS LAST, designation ASC NULLS LAST) AS rn
+        FROM valid_periods WHERE end_day IS NULL AND landed_on > DATE '2024-01-01') WHERE rn = 1
+),
+judged AS (
+  SELECT c.emp_id, c.n, any_value(c.designation) AS designation, any_value(c.salary) AS salary,
+         least(coalesce(arg_max(t.cnt, t.i), 0), 9) AS k
+  FROM changes c LEFT JOIN trace t ON t.emp_id = c.emp_id AND t.t <= c.landed_on + INTERVAL 7 HOUR
+  GROUP BY c.emp_id, c.n
+),
+fold(emp_id, n, designation, salary) AS (
+  SELECT emp_id, 0, designation, salary FROM seed WHERE status = 'ACTIVE'
+  UNION ALL
+  SELECT DISTINCT emp_id, 0, NULL, NULL FROM changes
+  WHERE emp_id NOT IN (SELECT emp_id FROM seed WHERE status = 'ACTIVE')
+  UNION ALL
+  SELECT f.emp_id, j.n, CASE WHEN j.same THEN f.designation ELSE j.designation END,
+         CASE WHEN j.same THEN f.salary WHEN f.salary IS NULL THEN j.salary ELSE j.gross END
+  FROM fold f JOIN LATERAL (
+    SELECT n, designation, salary,
+           coalesce(salary = (2 * f.salary * CAST(pow(9, k) AS BIGINT) + CAST(pow(10, k) AS BIGINT))
+                             // (2 * CAST(pow(10, k) AS BIGINT)), false) AS same,
+           (salary * CAST(pow(10, k) AS BIGINT)) // CAST(pow(9, k) AS BIGINT) AS gross
+    FROM judged WHERE judged.emp_id = f.emp_id AND judged.n = f.n + 1) j ON true
+),
+stored AS (SELECT emp_id, arg_max(struct_pack(d := designation, s := salary), n) AS v FROM fold GROUP BY emp_id),
+members AS (
+  SELECT emp_id, v.d AS designation, v.s AS salary FROM stored
+  UNION ALL
+  SELECT emp_id, NULL, NULL FROM firsts WHERE emp_id NOT IN (SELECT emp_id FROM stored)
+)
+""" + ledger_select())
+
 STRIKE_COUNT_VIEW_SQL = MONTHLY_LEDGER_WITH + ", ledger AS (" + ledger_select() + """)
 SELECT emp_id, strike_cnt FROM ledger
 """

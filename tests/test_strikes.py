@@ -13,6 +13,7 @@ JOBS = [
     ("strike_count_timeline", strikes_sql.STRIKE_COUNT_TIMELINE_SQL),
     ("ledger_snapshot_daily", strikes_sql.LEDGER_SNAPSHOT_DAILY_SQL),
     ("salary_reconciliation", strikes_sql.SALARY_RECONCILIATION_SQL),
+    ("salary_ledger_upkeep", strikes_sql.SALARY_LEDGER_UPKEEP_SQL),
     ("strike_count_view", strikes_sql.STRIKE_COUNT_VIEW_SQL),
     ("salary_view", strikes_sql.SALARY_VIEW_SQL),
     ("employee_profile", strikes_sql.EMPLOYEE_PROFILE_SQL),
