@@ -13,9 +13,23 @@ def decode_utf8(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
+# One pair of braces with only white space around it: nothing can follow such an object.
+ONE_OBJECT = r"\A[ \t\r\n]*\{[^{}'\x00-\x1f]*\}[ \t\r\n]*\z"
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object (its key list exists), else false."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text is one JSON object, else false.
+
+    Spark's JSON functions stop reading at an object's end and accept whatever follows. So the text is
+    also read as an element of a list, once alone and once before another: a text that closes the list
+    itself gives the same length both times.
+    """
+    def length(after: str) -> Column:
+        listed = F.concat(F.lit("["), text, F.lit(f"{after}]"))
+        return F.size(F.from_json(listed, "array<string>", {"allowSingleQuotes": "false"}))
+
+    alone = F.when(text.rlike(ONE_OBJECT), True).otherwise((length("") == 1) & (length(",0") == 2))
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def digits_to_long(text: Column) -> Column:

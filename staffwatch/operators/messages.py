@@ -59,6 +59,12 @@ def by_record(feed: DataFrame) -> DataFrame:
     return feed.select(*RECORD_KEY, "ts", "payload").repartition(*RECORD_KEY)
 
 
+def spread(feed: DataFrame) -> DataFrame:
+    """Raw records over all cores when few files hold them; many files stay as they are read."""
+    few = 2 * feed.rdd.getNumPartitions() <= feed.sparkSession.sparkContext.defaultParallelism
+    return by_record(feed) if few else feed.select(*RECORD_KEY, "ts", "payload")
+
+
 def unique_records(df: DataFrame) -> DataFrame:
     """One row per (partition, offset); redeliveries are identical rows."""
     return df.dropDuplicates(RECORD_KEY)

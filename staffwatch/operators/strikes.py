@@ -22,7 +22,8 @@ from staffwatch.functions.dates import (MICROS_PER_DAY, as_utc, lit_utc, month_i
 from staffwatch.functions.salary import (DEACTIVATION_STRIKES, LADDER_COLUMNS, gross_up_sql,
                                          ladder_columns, settle_changes)
 from staffwatch.operators import headcount
-from staffwatch.operators.messages import flagged_only
+from staffwatch.functions.text import tokens
+from staffwatch.operators.messages import RECORD_KEY, decode_records, flagged_only, lexicon
 
 LEDGER_COLUMNS = (["emp_id", "designation", "salary", "status", "active_salary", "strike_cnt"]
                   + LADDER_COLUMNS)
@@ -40,6 +41,21 @@ def strike_events(flagged: DataFrame) -> DataFrame:
                                         F.col("ts").alias("strike_time"))
 
 
+def strikes_in(records: DataFrame, words: DataFrame) -> DataFrame:
+    """The strikes of a message topic, straight from its records (a table or a stream).
+
+    A record strikes when one of its space-separated words is a reserved vocabulary word. Records are
+    decoded where they are read, and only the strikes are shuffled to drop redelivered ones.
+    """
+    # Unusable records have the word null. To leave them out here would add a filter that Spark pushes
+    # below the decoding, so that every payload is decoded twice.
+    usable = F.when(F.col("reason").isNull(), tokens(F.col("message")))
+    words_said = decode_records(records).select(*RECORD_KEY, "sender", "ts", F.explode_outer(usable).alias("token"))
+    reserved = lexicon(words).where("marked").select("token")
+    return words_said.join(reserved, "token", "left_semi").select(
+        *RECORD_KEY, F.col("sender").alias("emp_id"), F.col("ts").cast("timestamp").alias("strike_time")).dropDuplicates(RECORD_KEY)
+
+
 def number_strikes(strikes: DataFrame, bucket_seconds: int = NUMBERING_BUCKET_SECONDS) -> DataFrame:
     """Number each employee's strikes 1..n by (strike_time, msg_partition, msg_offset).
 

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from staffwatch.functions.dates import lit_date
 from staffwatch.operators import headcount
+from staffwatch.operators import messages as message_ops
 from staffwatch.operators import strikes as ops
 from staffwatch.operators import timeframes
 from staffwatch.plans import messages, workforce
 from staffwatch.session import work_root
+from staffwatch.sources.feeds import read_table
 
 UTC = dt.timezone.utc
 LEDGER_AS_OF = dt.datetime(2025, 7, 1, tzinfo=UTC)
@@ -27,11 +29,12 @@ def strike_events(spark: SparkSession, root: str) -> DataFrame:
     """One strike per flagged message, written once to the shared checkpoint folder.
 
     Every ledger reads the strikes several times (members, counts, numbering); the
-    checkpoint keeps message decoding and flagging to one pass and cuts the lineage, so a
-    lost executor does not send the ledger back to the raw topic.
+    checkpoint keeps message decoding to one pass and cuts the lineage, so a lost executor
+    does not send the ledger back to the raw topic.
     """
     work_root(spark)
-    return ops.strike_events(messages.flagged(spark, root)).checkpoint()
+    records = message_ops.spread(read_table(spark, root, "message_feed"))
+    return ops.strikes_in(records, messages.words(spark, root)).checkpoint()
 
 
 def strikes(spark: SparkSession, root: str) -> DataFrame:

@@ -84,7 +84,7 @@ RUN_LOG = T.StructType([
     T.StructField("details", T.StringType()),
 ])
 
-TABLE_SCHEMAS = dict(FEED_TABLES, message_feed=MESSAGE_FEED, word_lines=WORD_LINES, run_log=RUN_LOG)
+TABLE_SCHEMAS = dict(FEED_TABLES, message_feed=MESSAGE_FEED, message_replay=MESSAGE_FEED, word_lines=WORD_LINES, run_log=RUN_LOG)
 
 
 def table_path(root: str, name: str) -> str:

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["emp_feed", "timeframe_feed", "quota_feed", "holiday_feed", "leave_feed",
-          "message_feed", "word_lines", "run_log"]
+          "message_feed", "message_replay", "word_lines", "run_log"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

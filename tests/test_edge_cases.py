@@ -225,6 +225,17 @@ def test_parse_drops_self_malformed_and_keeps_quoted_ids(spark):
     assert reasons == [(0, "self"), (1, "unparsable"), (3, "bad_id"), (4, "unparsable")]
 
 
+def test_only_a_whole_text_that_is_one_object_parses(spark):
+    good = '{"sender": "5", "receiver": "6", "message": "%s"}'
+    texts = {good % "hi": None, f" {good % 'it is {so}'} \n": None, good % "don't": None, good % "hi" + " more": "unparsable",
+             good % "hi" + good % "hi": "unparsable", good % "hi" + "]": "unparsable", good % "hi" + "," + good % "hi": "unparsable",
+             good % "hi" + ",0] {}": "unparsable", "[" + good % "hi" + "]": "unparsable", "{'sender': '5'}": "unparsable",
+             good % "a\nb": "unparsable"}
+    fd = spark.createDataFrame([record(k, t.encode()) for k, t in enumerate(texts)], MESSAGE_FEED)
+    reasons = {r.msg_offset: r.reason for r in messages.decode_records(fd).collect()}
+    assert [reasons[k] for k in range(len(texts))] == list(texts.values())
+
+
 def test_flagging_is_exact_and_keeps_first_appearance(spark):
     words = spark.createDataFrame([("vocab", "hello"), ("vocab", "bad"), ("marked", "bad"),
                                    ("marked", "ghost")], "word_list string, word string")
