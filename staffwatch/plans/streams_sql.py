@@ -1,6 +1,8 @@
 """DuckDB SQL for the streaming jobs that have no batch twin."""
 
-from staffwatch.plans.messages_sql import FLAGGED_CTE
+from staffwatch.plans.messages_sql import DAILY_FLAG_RATE_SQL, FLAGGED_CTE
+
+CHAT_HISTORY_COMPACTION_SQL = f"SELECT msg_day, messages, flagged, 1 AS files FROM ({DAILY_FLAG_RATE_SQL})"
 
 # First deliveries: the feed's records, then those that only the replay holds.
 STRIKE_LOG_STREAM_SQL = "WITH " + FLAGGED_CTE.replace("FROM message_feed", """FROM (
