@@ -64,30 +64,50 @@ def _day_id(day) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
+def newest_day(batch: DataFrame) -> int:
+    """A batch's last landing day as a number, under which what belongs to the batch is kept."""
+    return _day_id(batch.agg(F.max("landed_on")).first()[0])
+
+
 def load_employee_day(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> int:
     """Append the employees first seen in one landing folder; returns rows written."""
-    path = _path(warehouse, "employees")
-    ensure_table(spark, path, EMPLOYEE_TABLE)
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "employee", "load_employees.py",
                              script_type) as run:
         batch = _landed(spark, landing, "emp", run)
-        stored = spark.read.parquet(path)
-        fresh = employees.append_employees(stored, batch).select("emp_name", "age", "emp_id")
-        rows = fresh.count()
-        append_table(fresh, path)
+        rows = store_employees(spark, warehouse, batch)
         run["details"] = f"rows written: {rows}"
     return rows
 
 
+def store_employees(spark: SparkSession, warehouse: str, batch: DataFrame) -> int:
+    """Append the employees that ``batch`` brings for the first time; returns their number."""
+    path = _path(warehouse, "employees")
+    ensure_table(spark, path, EMPLOYEE_TABLE)
+    before = spark.read.parquet(path)
+    append_table(employees.append_employees(before, batch).select("emp_name", "age", "emp_id"), path)
+    return spark.read.parquet(path).count() - before.count()
+
+
 def load_timeframe_day(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> None:
     """Merge one day's salary-history files; export the day's salary changes."""
-    out = _path(warehouse, "timeframe")
-    ensure_table(spark, loads.timeframe_paths(out)["picks"], loads.PICKS_SCHEMA, {"emp_bucket": -1})
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "timeframe", "load_timeframes.py",
                              script_type) as run:
         batch = _landed(spark, landing, "timeframe", run)
         if run["file_processed"]:
-            loads.timeframe_batch(out)(batch, _day_id(batch.agg(F.max("landed_on")).first()[0]))
+            store_timeframes(spark, warehouse, batch)
+        else:
+            _ensure_timeframes(spark, warehouse)
+
+
+def _ensure_timeframes(spark: SparkSession, warehouse: str) -> None:
+    picks = loads.timeframe_paths(_path(warehouse, "timeframe"))["picks"]
+    ensure_table(spark, picks, loads.PICKS_SCHEMA, {"emp_bucket": -1})
+
+
+def store_timeframes(spark: SparkSession, warehouse: str, batch: DataFrame) -> None:
+    """Merge salary-history rows into the stored history; keep their rejects and salary changes."""
+    _ensure_timeframes(spark, warehouse)
+    loads.timeframe_batch(_path(warehouse, "timeframe"))(batch, newest_day(batch))
 
 
 def read_history(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -96,15 +116,24 @@ def read_history(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def load_leave_day(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> None:
     """Upsert one day's leave requests, rewriting only the touched year-month partitions."""
-    out = _path(warehouse, "leave_load")
-    ensure_table(spark, loads.leave_paths(out)["table"], loads.LEAVE_TABLE_SCHEMA,
-                 {"leave_year": 0, "leave_month": 0})
+    _ensure_leave(spark, warehouse)
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "leave", "load_leave.py",
                              script_type) as run:
         batch = _landed(spark, landing, "leave", run)
         if run["file_processed"]:
-            holidays = spark.read.parquet(_path(warehouse, "holidays")).select("holiday_date")
-            loads.leave_batch(holidays, out)(batch, _day_id(batch.agg(F.max("landed_on")).first()[0]))
+            store_leave(spark, warehouse, batch)
+
+
+def _ensure_leave(spark: SparkSession, warehouse: str) -> None:
+    ensure_table(spark, loads.leave_paths(_path(warehouse, "leave_load"))["table"], loads.LEAVE_TABLE_SCHEMA,
+                 {"leave_year": 0, "leave_month": 0})
+
+
+def store_leave(spark: SparkSession, warehouse: str, batch: DataFrame) -> None:
+    """Upsert leave requests on the working days of the stored calendar; keep their rejects."""
+    _ensure_leave(spark, warehouse)
+    holidays = spark.read.parquet(_path(warehouse, "holidays")).select("holiday_date")
+    loads.leave_batch(holidays, _path(warehouse, "leave_load"))(batch, newest_day(batch))
 
 
 def read_leave(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -113,27 +142,41 @@ def read_leave(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def load_quota_year(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> None:
     """Append the (employee, year) quotas a yearly file brings for the first time."""
-    path = _path(warehouse, "quota")
-    ensure_table(spark, path, QUOTA_TABLE, {"quota_year": 0})
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "quota", "load_quota.py",
                              script_type) as run:
         batch = _landed(spark, landing, "quota", run)
-        stored = spark.read.parquet(path).select("emp_id", "quota_year")
-        fresh = leave_ops.load_quota(batch).join(stored, ["emp_id", "quota_year"], "left_anti")
-        append_table(fresh.select("emp_id", "leave_quota", "landed_on", "quota_year"), path,
-                     ["quota_year"])
+        store_quota(spark, warehouse, batch)
+
+
+def store_quota(spark: SparkSession, warehouse: str, batch: DataFrame) -> None:
+    """Append the (employee, year) quotas that ``batch`` brings for the first time."""
+    path = _path(warehouse, "quota")
+    ensure_table(spark, path, QUOTA_TABLE, {"quota_year": 0})
+    stored = spark.read.parquet(path).select("emp_id", "quota_year")
+    fresh = leave_ops.load_quota(batch).join(stored, ["emp_id", "quota_year"], "left_anti")
+    append_table(fresh.select("emp_id", "leave_quota", "landed_on", "quota_year"), path, ["quota_year"])
 
 
 def load_holiday_year(spark: SparkSession, landing: str, warehouse: str, script_type: str) -> None:
-    """Append a year's weekday holidays not yet in the calendar."""
-    path = _path(warehouse, "holidays")
-    ensure_table(spark, path, HOLIDAY_TABLE, {"holiday_year": 0})
+    """Append a year's weekday holidays not yet in the calendar; leave stored for them goes."""
     with runlog.recorded_run(spark, _path(warehouse, "run_log"), "holiday", "load_holidays.py",
                              script_type) as run:
         batch = _landed(spark, landing, "holiday", run)
-        stored = spark.read.parquet(path).select("holiday_date")
-        fresh = leave_ops.load_holidays(batch).join(stored, "holiday_date", "left_anti")
-        append_table(fresh.select("holiday_date", "reason", "holiday_year"), path, ["holiday_year"])
+        store_holidays(spark, warehouse, batch)
+
+
+def store_holidays(spark: SparkSession, warehouse: str, batch: DataFrame) -> None:
+    """Append the weekday holidays that ``batch`` brings, and drop leave that was stored for them.
+
+    The leave goes first, so a stop in between is mended by a rerun, which finds the dates unknown.
+    """
+    path = _path(warehouse, "holidays")
+    ensure_table(spark, path, HOLIDAY_TABLE, {"holiday_year": 0})
+    _ensure_leave(spark, warehouse)
+    stored = spark.read.parquet(path).select("holiday_date")
+    fresh = leave_ops.load_holidays(batch).join(stored, "holiday_date", "left_anti")
+    loads.retract_leave(spark, fresh, _path(warehouse, "leave_load"))
+    append_table(fresh.select("holiday_date", "reason", "holiday_year"), path, ["holiday_year"])
 
 
 def publish_daily_reports(spark: SparkSession, warehouse: str, as_of) -> None:
