@@ -38,7 +38,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # A part starts at a space behind a character that is none. No token of either side reaches over its
 # start, so equal parts are cut once for all their texts.
-BLANK = "\t-\r\x85\xa0  -     　"
+BLANK = r"\t-\r\x85\xa0  -     　"  # white space but for the space itself
 PART = re.compile(f" [ {BLANK}]*[^ {BLANK}]*(?:[{BLANK}][ {BLANK}]*[^ {BLANK}]*)*")
 
 BLOCK_CHARS = 4_000_000  # texts cut together, which bounds a task's memory; a longer text stands alone

@@ -14,7 +14,7 @@ pytestmark = pytest.mark.skipif(not os.path.exists(FILES[0]), reason="no tokeniz
 
 # Made up for the test: odd spacing, special tokens as text, other scripts, long words.
 PARTS = ["the", " ", "  ", "\n", "\t", "a", "Entwicklung", "é", "文字", "don't", "<|endoftext|>", "<s>", "12", "345", "...", "　",
-         "\x00", "\xa0", "🙂", "_", " of", "\r\n", "\x1c", "naïve", "ing", "́", "<0x41>", "}\r", "for", "mation"]
+         "\x00", "\xa0", "🙂", "_", " of", "\r\n", "\x1c", "naïve", "ing", "́", "<0x41>", "}\r", "for", "mation", "\u2003", "\u2028", "\u1680", "\x85"]
 
 
 @pytest.fixture(scope="module")
