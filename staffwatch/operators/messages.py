@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwatch.functions.dates import utc_date
-from staffwatch.functions.text import MESSAGE_JSON, decode_utf8, digits_to_long, is_json_object, tokens
+from staffwatch.functions.text import (MESSAGE_JSON, decode_utf8, digits_to_long, is_json_object, is_json_strings,
+                                       tokens)
 
 RECORD_KEY = ["msg_partition", "msg_offset"]
 MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "ts", "sender", "receiver", "message"]
@@ -34,6 +35,28 @@ def vocabulary_words(word_lines: DataFrame) -> DataFrame:
             .distinct())
 
 
+def word_line_quarantine(word_lines: DataFrame) -> DataFrame:
+    """Lines of the word-list files that are no JSON array of strings, with their file and number."""
+    return word_lines.where(~is_json_strings(F.col("line"))).select("file_name", "line_no", "line")
+
+
+def check_word_lists(word_lines: DataFrame) -> DataFrame:
+    """Which reserved words can flag a message at all, and how often the vocabulary spells each.
+
+    A reserved word flags only if the vocabulary has exactly the same word, without a space, because
+    messages are split at spaces. ``vocab_forms`` counts the vocabulary's spellings of it that differ
+    in letter case at most. Quarantined lines add no word.
+    """
+    words = vocabulary_words(word_lines.where(is_json_strings(F.col("line"))))
+    vocab = words.where("word_list = 'vocab'").select("word", F.lower("word").alias("plain"))
+    forms = vocab.groupBy("plain").agg(F.count(F.lit(1)).alias("forms"))
+    reserved = words.where("word_list = 'marked'").select("word", F.lower("word").alias("plain"))
+    known = reserved.join(vocab.select("word", F.lit(True).alias("known")), "word", "left").join(forms, "plain", "left")
+    sayable = (F.col("word") != "") & ~F.contains("word", F.lit(" "))
+    return known.select("word", (F.col("known").isNotNull() & sayable).alias("can_flag"),
+                        F.coalesce("forms", F.lit(0)).alias("vocab_forms"))
+
+
 def decode_records(feed: DataFrame) -> DataFrame:
     """Decode each record to sender, receiver and text, and say why a record is unusable."""
     text = decode_utf8(F.col("payload"))

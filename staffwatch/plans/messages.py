@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffwatch.operators import messages as ops
-from staffwatch.sources.feeds import read_table
+from staffwatch.session import fresh_dir
+from staffwatch.sources.feeds import read_table, read_word_files
 
 
 def words(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +25,14 @@ def vocabulary_words(spark: SparkSession, root: str) -> DataFrame:
     return words(spark, root)
 
 
+def word_list_check(spark: SparkSession, root: str) -> DataFrame:
+    """Reserved words that can flag, read from the word lists laid out as text files."""
+    folder = fresh_dir(spark, "word_lists")
+    lines = read_table(spark, root, "word_lines").repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    return ops.check_word_lists(read_word_files(spark, folder))
+
+
 def message_parse(spark: SparkSession, root: str) -> DataFrame:
     return parsed(spark, root)
 

@@ -69,6 +69,19 @@ flagged AS (
 
 VOCABULARY_WORDS_SQL = "WITH " + WORDS_CTE + "\nSELECT word_list, word FROM words"
 
+WORD_LIST_CHECK_SQL = """
+WITH good AS (
+  SELECT file_name, line FROM word_lines
+  WHERE json_valid(line) AND CAST(json_structure(line) AS VARCHAR) IN ('["VARCHAR"]', '["NULL"]')
+    AND len(TRY_CAST(json(line) AS VARCHAR[])) = list_count(TRY_CAST(json(line) AS VARCHAR[]))
+),
+words AS (SELECT DISTINCT file_name, unnest(CAST(json(line) AS VARCHAR[])) AS word FROM good),
+vocab AS (SELECT word FROM words WHERE file_name LIKE '%vocab_words.json')
+SELECT word, word IN (SELECT word FROM vocab) AND word <> '' AND NOT contains(word, ' ') AS can_flag,
+       (SELECT count(*) FROM vocab v WHERE lower(v.word) = lower(r.word)) AS vocab_forms
+FROM words r WHERE file_name LIKE '%reserved_words.json'
+"""
+
 MESSAGE_PARSE_SQL = "WITH " + DECODED_CTE + "\nSELECT * FROM parsed"
 
 MESSAGE_QUARANTINE_SQL = "WITH " + DECODED_CTE + """

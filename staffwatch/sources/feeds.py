@@ -147,8 +147,11 @@ def read_word_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the word-list files in a folder, as the stored ``word_lines`` table has them.
 
     Lines are numbered from 1 within their file, which one task reads whole; a word list is
-    bounded by its language, not by the messages. Blank lines hold no words and are left out.
+    bounded by its language, not by the messages. Blank lines hold no words and are left out. A
+    file may also be a folder ``file_name=<name>``, as Spark writes it.
     """
-    files = spark.read.text(path, wholetext=True).select("_metadata.file_name", "value")
+    name = F.coalesce(F.nullif(F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1), F.lit("")),
+                      F.col("_metadata.file_name"))
+    files = spark.read.text(path, wholetext=True).select(name.alias("file_name"), "value")
     lines = files.select("file_name", F.posexplode(F.split("value", "\r?\n")).alias("at", "line"))
     return lines.where(F.trim("line") != "").select("file_name", (F.col("at") + 1).alias("line_no"), "line")

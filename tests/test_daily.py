@@ -147,3 +147,17 @@ def test_word_files_read_like_the_stored_lines(spark):
                                     ("vocab_words.json", 3, '["c"]')]
     assert rows_of_spark(messages.vocabulary_words(lines)) == [
         ("marked", "b"), ("vocab", "a"), ("vocab", "b"), ("vocab", "c")]
+
+
+def test_bad_word_lines_are_quarantined_with_file_and_number(spark):
+    root = tempfile.mkdtemp(prefix="words-")
+    lines = {"vocab_words.json": ['["a", "B b", "Cat"]', '["a"] ["x"]', "", '["cAt", 1]', '["cat", ""]', "[]"],
+             "reserved_words.json": ['["a", "B b", "CAT", "", "ghost"]', '{"a": 1}', '["x", null]', "['y']", '["z"']}
+    for name, text in lines.items():
+        with open(os.path.join(root, name), "w") as file:
+            file.write("\n".join(text))
+    read = read_word_files(spark, root)
+    bad = [(r.file_name, r.line_no) for r in messages.word_line_quarantine(read).orderBy("file_name", "line_no").collect()]
+    assert bad == [("reserved_words.json", k) for k in (2, 3, 4, 5)] + [("vocab_words.json", k) for k in (2, 4)]
+    assert rows_of_spark(messages.check_word_lists(read)) == sorted(
+        [("a", True, 1), ("B b", False, 1), ("CAT", False, 2), ("", False, 1), ("ghost", False, 0)], key=repr)

@@ -5,6 +5,7 @@ from staffwatch.plans import messages, messages_sql
 
 JOBS = [
     ("vocabulary_words", messages_sql.VOCABULARY_WORDS_SQL),
+    ("word_list_check", messages_sql.WORD_LIST_CHECK_SQL),
     ("message_parse", messages_sql.MESSAGE_PARSE_SQL),
     ("message_quarantine", messages_sql.MESSAGE_QUARANTINE_SQL),
     ("message_flag", messages_sql.MESSAGE_FLAG_SQL),
