@@ -98,7 +98,9 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
           rows: int = 3000) -> LanguageModel:
     """Fit the classifiers on about ``rows`` labelled documents, as many of each language.
 
-    The sample bounds what reaches the driver; whole texts are counted on the executors.
+    The sample bounds what reaches the driver; whole texts are counted on the executors. Rows without a
+    language or a letter are ignored. Where none is left, as in an empty table, the model knows no
+    language, and every text is ``und`` to it.
     """
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
@@ -107,14 +109,15 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     sample = labelled_sample(labelled.where(F.col(text).rlike(r"\p{L}")), key, lang, rows)
     got = sample.select(lang, F.pandas_udf(counted, "binary")(F.col(text).cast("binary"))).collect()
     if not got:
-        raise ValueError("no labelled text with letters to learn from")
+        return LanguageModel([], *[np.zeros((0, 0))] * 4)
     return fit(np.stack([np.frombuffer(r[1], np.float32) for r in got]), [r[0] for r in got])
 
 
 def language_of(text: Column, model: LanguageModel, margin: float = 0.1) -> Column:
     """A struct per text: ``lang``, ``score`` (0 to 1), ``ambiguous`` and ``fit`` (0 to 1).
 
-    Null texts and texts without a letter are ``und`` with score and fit 0 and are not ambiguous.
+    Null texts and texts without a letter are ``und`` with score and fit 0 and are not ambiguous, as
+    are all texts to a model that knows no language.
     """
     sent = SparkSession.active().sparkContext.broadcast(model)
 
@@ -122,7 +125,7 @@ def language_of(text: Column, model: LanguageModel, margin: float = 0.1) -> Colu
         for texts, lettered in batches:
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
             ambiguous, fit = np.zeros(len(texts), bool), np.zeros(len(texts))
-            rows = np.flatnonzero(lettered.to_numpy(bool))
+            rows = np.flatnonzero(lettered.to_numpy(bool) & bool(sent.value.languages))
             for some in np.array_split(rows, len(rows) // 512 + 1):
                 if len(some):
                     counts = np.stack([ngram_counts(texts.iloc[i], SIZES, BUCKETS) for i in some])

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from staffwatch.llm import language, toxicity
@@ -35,8 +34,8 @@ def test_language_of_unseen_texts(spark):
     assert all(0 <= r.found.score <= 1 for r in got)
     assert {r.doc_id: r.found.lang for r in got if 900 <= r.doc_id <= 902} == dict.fromkeys((900, 901, 902), "und")
     assert got[-1].found.lang == "aa"
-    with pytest.raises(ValueError):
-        language.train(docs.limit(0))
+    unlearned = language.train(docs.limit(0))
+    assert {r[0].lang for r in docs.select(language.language_of(docs.text, unlearned)).collect()} == {"und"}
 
 
 def test_toxicity_of_unseen_texts_and_misspellings(spark):

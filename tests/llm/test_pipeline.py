@@ -43,3 +43,13 @@ def test_texts_in_no_clear_language_go(spark):
     kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
     assert {i for i, *_ in rows + clean} <= kept
     assert len(kept & {i for i, *_ in mixed}) <= 12
+
+
+def test_an_empty_table_and_columns_of_any_name(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, size string, slot string"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    docs = spark.createDataFrame([(1, "a b", "aa", "s", 3, "large", "left")], schema)
+    (row,) = corpus_pipeline.shard(spark, docs, "").collect()
+    assert (row.size, row.slot, row.text) == ("large", "left", "a b") and 0 <= row.shard < 8
