@@ -48,9 +48,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents to eight shards of near-equal bytes."""
-    sized = docs.withColumn("size", sharding.text_bytes(F.col("text")))
-    return sharding.shard_records(sized, numbered=False)
+    """Deal the documents to eight shards of near-equal bytes; their own columns stay as they are."""
+    own = [c for c in docs.columns if c not in ("shard", "virtual_slot")]
+    sized = docs.select("doc_id", sharding.text_bytes(F.col("text")).alias("size"), F.struct(*own).alias("document"))
+    return sharding.shard_records(sized, numbered=False).select("document.*", "virtual_slot", "shard")
 
 
 STAGES = [
