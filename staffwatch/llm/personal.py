@@ -10,7 +10,9 @@ maps back to a span of the original.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -38,14 +40,19 @@ DIGIT_WORDS = dict(zero="0", one="1", two="2", three="3", four="4", five="5", si
 WORDS = "|".join(DIGIT_WORDS)
 OPEN, CLOSE = r"[\[({<]\s{0,3}", r"\s{0,3}[\])}>]"
 DOT = rf"(?:\s{{0,3}}{OPEN}(?:dot|\.){CLOSE}\s{{0,3}}|\s{{0,2}}\x20dot\x20\s{{0,2}})"
+# A name that looks like the first part of an address may also stand before a plainly written host.
+NAME_BEFORE = re.compile(r"[A-Za-z0-9][._][A-Za-z][A-Za-z0-9]{0,40}\Z")
+HOST = r"(?:[A-Za-z0-9-]{1,63}\.){1,4}[A-Za-z]{2,}"
 DISGUISE = re.compile(
     rf"(?P<hidden>[\u200b-\u200d\u2060\ufeff\xad])"
     rf"|(?P<at>\s{{0,3}}{OPEN}(?:at|@){CLOSE}\s{{0,3}}|(?<=[A-Za-z0-9])\s{{1,3}}at\s{{1,3}}(?=[A-Za-z0-9-]{{1,63}}{DOT}))"
+    rf"|(?P<named>(?<=[A-Za-z0-9])\s{{1,3}}at\s{{1,3}}(?={HOST}))"
     rf"|(?P<dot>(?<=[A-Za-z0-9]){DOT}(?=[A-Za-z0-9]))"
     rf"|(?P<plus>\bplus\s{{1,3}}(?=[0-9]|(?:{WORDS})\b))"
     rf"|\b(?P<digit>{WORDS})\b(?:[\x20-]{{1,2}}(?=[0-9]|(?:{WORDS})\b))?", re.IGNORECASE)
 # What a lower-case text must hold for any rewriting to matter.
-CUE = re.compile(rf"{OPEN}(?:at|@|dot|\.){CLOSE}|plus\s{{1,3}}(?:[0-9]|{WORDS})")
+CUE = re.compile(rf"{OPEN}(?:at|@|dot|\.){CLOSE}|plus\s{{1,3}}(?:[0-9]|{WORDS})"
+                 r"|[._][a-z][a-z0-9]{0,40}\s{1,3}at\s{1,3}[a-z0-9-]{1,63}\.[a-z0-9]")
 # A spelled digit matters beside another digit, with only what may part digits in between.
 GAP = r"[\x20().-]+"
 SPELLED = re.compile(rf"(?:{WORDS}){GAP}(?:{WORDS}|[0-9])|[0-9]{GAP}(?:{WORDS})")
@@ -95,12 +102,14 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
     text = text.translate(LOOK_ALIKES)
     out, starts, ends, at = [], [], [], 0
     for m in DISGUISE.finditer(text):
+        if m.lastgroup == "named" and not NAME_BEFORE.search(text[max(0, m.start() - 90) : m.start()]):
+            continue
         out.append(text[at : m.start()])
         starts.extend(range(at, m.start()))
         ends.extend(range(at + 1, m.start() + 1))
         kind, at = m.lastgroup, m.end()
         if kind != "hidden":
-            out.append({"at": "@", "dot": ".", "plus": "+"}.get(kind) or DIGIT_WORDS[m["digit"].lower()])
+            out.append({"at": "@", "named": "@", "dot": ".", "plus": "+"}.get(kind) or DIGIT_WORDS[m["digit"].lower()])
             starts.append(m.start())
             ends.append(m.end("digit") if kind == "digit" else m.end())
     out.append(text[at:])
@@ -122,7 +131,10 @@ def all_spans(text: str, plain: list[Span]) -> list[Span]:
         return plain
     written, starts, ends = undisguise(text)
     extra = [(starts[a], ends[b - 1], kind) for a, b, kind in plain_spans(written)]
-    extra = [s for s in extra if all(s[1] <= a or b <= s[0] for a, b, _ in plain)]
+    # Of the plain spans that start before an extra one ends, none may reach into it.
+    opened = [a for a, _, _ in plain]
+    reach = [0, *accumulate((b for _, b, _ in plain), max)]
+    extra = [s for s in extra if reach[bisect_left(opened, s[1])] <= s[0]]
     return sorted({*plain, *extra}, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -5,6 +5,7 @@ All addresses and numbers here are made up for the tests.
 
 import random
 import re
+import time
 
 from staffwatch.llm import personal
 from staffwatch.llm.personal import all_spans, find_personal_data, luhn, plain_spans, redact
@@ -60,7 +61,7 @@ def test_a_single_disguise_is_enough():
 def test_the_quick_test_never_changes_the_spans(monkeypatch):
     rng = random.Random(5)
     parts = ["4111 1111 1111 111", "+49 30 12345", "10.0.0", "1", "7", "one", "Two", "ſix", "fıve", "plus", "PLUS ", "at",
-             "dot", "(at)", "[dot]", "@", ".", "-", "(", ")", " ", " ", " ", "\n", "jo", "mail", "com", "é", "\u200b"]
+             "dot", "(at)", "[dot]", "@", ".", "-", "(", ")", " ", " ", " ", "\n", "jo", "mail", "com", "é", "\u200b", " at ", "jo.do", "x_y", "mail.com"]
     texts = ["".join(rng.choices(parts, k=rng.randint(2, 12))) for _ in range(60_000)]
     quick = [all_spans(t, plain_spans(t)) for t in texts]
     monkeypatch.setattr(personal, "is_disguised", lambda text: True)
@@ -68,6 +69,19 @@ def test_the_quick_test_never_changes_the_spans(monkeypatch):
         assert spans == all_spans(text, plain_spans(text)), text
 
 
+def test_a_name_before_a_plain_host():
+    assert found("ask jane.doe at example.com today") == [("email", "jane.doe at example.com")]
+    assert found("jo_do  at mail.example.org") == [("email", "jo_do  at mail.example.org")]
+    assert found("See us at example.com, or section 3.2 at example.com") == []
+
+
+def test_time_grows_with_the_number_of_finds():
+    text = "a@b.cd " * 100_000 + "jo (at) mail.com"
+    start = time.process_time()
+    assert len(all_spans(text, plain_spans(text))) == 100_001
+    assert time.process_time() - start < 20
+
+
 def test_plain_prose_and_plain_finds_stay():
     for text in ("We met at noon. One dot remained.", "at one two three", "", "look at this (at last)"):
         assert found(text) == []
