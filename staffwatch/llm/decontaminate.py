@@ -8,17 +8,21 @@ the marked spans, or goes altogether if they cover too much of it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
+from staffwatch.llm.common import stored
+
 WINDOW = 10
 # Letters, digits and all bytes of non-ASCII characters make words; A-Z count as a-z.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122
                    else 32 for c in range(256))
-FOUND = "n_words long, n_hit long, items array<string>, cleaned string"
+FOUND = "struct<n_words: long, n_hit: long, items: array<string>, hit: binary, cleaned: string>"
+SLICE_BYTES = 4 << 20  # benchmark text in one automaton; a task needs about a hundred times as much memory
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -88,13 +92,19 @@ class SuffixAutomaton:
         return own
 
     def step(self, state: int, matched: int, word: int) -> tuple[int, int]:
-        """The longest run ending in ``word``, given the longest one before it."""
+        """The longest run ending in ``word``, given the longest one before it.
+
+        Runs are cut to the window's length, so a state has at most that many shorter ones above it.
+        """
         while state and word not in self.next[state]:
             state = self.link[state]
             matched = self.length[state]
-        if word in self.next[state]:
-            return self.next[state][word], matched + 1
-        return 0, 0
+        if word not in self.next[state]:
+            return 0, 0
+        state, matched = self.next[state][word], matched + 1
+        if matched > self.window:
+            return self._holds(state, self.window), self.window
+        return state, matched
 
     def _holds(self, state: int, size: int) -> int:
         """The state, at or above ``state``, that holds the run's last ``size`` words."""
@@ -158,52 +168,72 @@ def without_spans(text: bytes, hit: np.ndarray) -> str:
     return b"".join([*out, text[at:]]).decode("utf-8", "replace")
 
 
-def scan_texts(text: Column, items: DataFrame, window: int = WINDOW, max_coverage: float = 1.0,
-               clean: bool = False, item_key: str = "item_id", item_text: str = "text",
-               max_item_bytes: int = 64 << 20) -> Column:
-    """A struct per text: ``n_words``, ``n_hit``, ``items`` and, with ``clean``, ``cleaned``.
+def scan_texts(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_coverage: float = 1.0,
+               clean: bool = False, text: str = "text", item_key: str = "item_id",
+               item_text: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """``doc`` (a row of ``docs``) and ``found``: ``n_words``, ``n_hit``, ``items``, ``hit``, ``cleaned``.
 
-    ``cleaned`` is null where nothing was hit, and empty where more than ``max_coverage`` of the
-    words was. Null texts have no words. Items without words are ignored, repeated ones count
-    once, and an item without an id marks words but is not named. Benchmarks are curated lists;
-    one of more than ``max_item_bytes`` is refused, because every task holds the automaton.
+    ``hit`` holds one bit a word. ``cleaned`` is null without ``clean`` and where nothing was hit, and
+    empty where more than ``max_coverage`` of the words was. Null texts have no words. Items without
+    words are ignored, repeated ones count once, and an item without an id marks words but is not
+    named. Items go through in slices of about ``slice_bytes``, one automaton at a time; the texts
+    are written in between, with what earlier slices hit.
     """
-    size = items.agg(F.coalesce(F.sum(F.octet_length(item_text)), F.lit(0))).first()[0]
-    if size > max_item_bytes:
-        raise ValueError(f"benchmark texts take {size} bytes; at most {max_item_bytes} are broadcast")
-    rows = [(r[0], bytes(r[1]) if r[1] is not None else None) for r in items.select(
-        F.col(item_key).cast("string"), F.col(item_text).cast("binary")).distinct().collect()]
-    sent = items.sparkSession.sparkContext.broadcast(rows)
-
-    def scanned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = SuffixAutomaton(sent.value, window)
-        for texts in batches:
+    items = items.select(F.col(item_key).cast("string").alias("name"),
+                         F.col(item_text).cast("binary").alias("text")).distinct()
+    slices = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // slice_bytes + 1
+    if slices > 1:
+        items = stored(items, "benchmark-items")
+    rows = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(FOUND).alias("found"))
+    for k in range(slices):
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).collect()
+        sent = docs.sparkSession.sparkContext.broadcast([(r.name, r.text and bytes(r.text)) for r in part])
+        scanned = _scanner(sent, window, max_coverage, clean and k == slices - 1)
+        rows = rows.select("doc", scanned(F.col("doc")[text].cast("binary"), F.col("found.hit"),
+                                          F.col("found.items")).alias("found"))
+        if k < slices - 1:
+            rows = stored(rows, "scanned-texts")
+    return rows
+
+
+def _scanner(items: Broadcast, window: int, max_coverage: float, clean: bool) -> Callable[..., Column]:
+    """A function of a text and of what other items hit in it that adds what ``items`` hit."""
+    def scanned(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        automaton = SuffixAutomaton(items.value, window)
+        for batch in batches:
             found = []
-            for text in texts:
+            for text, before, named in zip(*batch, strict=True):
                 words = words_of(text)
                 hit, names = automaton.scan(words)
+                if before is not None:
+                    hit |= np.unpackbits(np.frombuffer(before, np.uint8), count=len(words)).view(bool)
+                    names = names.union(named)
                 n, cleaned = int(hit.sum()), None
                 if clean and n:
                     cleaned = "" if n > max_coverage * len(words) else without_spans(text, hit)
-                found.append((len(words), n, sorted(names), cleaned))
-            yield pd.DataFrame(found, columns=["n_words", "n_hit", "items", "cleaned"])
+                found.append((len(words), n, sorted(names), np.packbits(hit).tobytes() if n else None, cleaned))
+            yield pd.DataFrame(found, columns=["n_words", "n_hit", "items", "hit", "cleaned"])
 
-    return F.pandas_udf(scanned, FOUND)(text.cast("binary"))
+    return F.pandas_udf(scanned, FOUND)
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
-                       key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: ``key, n_words, n_hit, items`` (ids as text, sorted)."""
-    return (docs.select(F.col(key), scan_texts(F.col(text), items, window).alias("found"))
-            .select(key, "found.n_words", "found.n_hit", "found.items"))
+def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, key: str = "doc_id",
+                       text: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Per row of ``docs``: ``key, n_words, n_hit, items`` (ids as text, sorted).
+
+    Repeated rows are judged one by one, other columns are ignored, and an empty table gives no rows.
+    """
+    found = scan_texts(docs.select(key, text), items, window, text=text, slice_bytes=slice_bytes)
+    return found.select(F.col("doc")[key].alias(key), "found.n_words", "found.n_hit", "found.items")
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW,
-                  max_coverage: float = 0.5, text: str = "text") -> DataFrame:
+def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_coverage: float = 0.5,
+                  text: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``docs`` without benchmark passages: their spans are cut, and rows they dominate go.
 
     Untouched texts, null and empty ones included, stay as they are, with all their columns.
     """
-    found = scan_texts(F.col(text), items, window, max_coverage, clean=True)["cleaned"]
-    return (docs.withColumn("_cleaned", found).where("_cleaned is null or _cleaned <> ''")
-            .withColumn(text, F.coalesce("_cleaned", text)).drop("_cleaned"))
+    found = scan_texts(docs, items, window, max_coverage, True, text, slice_bytes=slice_bytes)
+    kept = found.where("found.cleaned is null or found.cleaned <> ''")
+    return kept.select(*[F.coalesce("found.cleaned", F.col("doc")[c]).alias(c) if c == text else
+                         F.col("doc")[c].alias(c) for c in docs.columns])

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from staffwatch.llm.decontaminate import SuffixAutomaton, decontaminate, find_contamination, words_of
 
@@ -51,3 +52,22 @@ def test_spans_are_cut_and_clean_texts_stay(spark):
         (1, "Ä start. ! And " + "more " * 12), (3, None), (4, ""), (5, rows[4][1]), (6, "x y z a b  c"), (6, "x y z a b  c")]
     assert find_contamination(docs.limit(0), items).count() == 0
     assert find_contamination(docs, items.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_slices_of_items_find_what_one_automaton_finds(spark):
+    rng = random.Random(6)
+    some = lambda n: " ".join(rng.choices("abcdef", k=n))
+    items = spark.createDataFrame([(i, some(rng.randint(0, 9))) for i in range(40)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, some(rng.randint(0, 60)), "x") for i in range(50)] + [(7, None, None)],
+                                 "doc_id long, text string, found string")
+    for find in (find_contamination, decontaminate):
+        whole = [tuple(r) for r in find(docs, items, 5).collect()]
+        sliced = [tuple(r) for r in find(docs, items, 5, slice_bytes=150).collect()]
+        assert sorted(whole, key=repr) == sorted(sliced, key=repr) and whole
+
+
+def test_time_grows_with_the_words_of_a_text():
+    automaton = SuffixAutomaton([("1", b"again " * 100_000), ("2", b"again more")])
+    start = time.process_time()
+    hit, names = automaton.scan([b"again"] * 100_000)
+    assert hit.all() and names == {"1"} and time.process_time() - start < 20
