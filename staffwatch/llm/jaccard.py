@@ -35,7 +35,8 @@ NODE = 32  # points in a box
 LEAF_SHINGLES = 400_000  # of the texts that one task compares with each other or with as many
 LEAF_TEXTS = 10_000  # of one cell whose points one task compares
 ENTRIES_A_TASK = 100_000  # texts in cells
-BROADCAST_ROWS = 2_000_000
+LEAF_GUESTS = 16  # a leaf takes in one guest for so many texts of its own
+BROADCAST_BYTES = 64 << 20
 CELLS_A_TASK = 2_000_000
 
 
@@ -124,39 +125,44 @@ def fine_point(hashes: np.ndarray) -> bytes:
     return np.minimum(point(hashes, groups), 255).astype(np.uint8).tobytes()
 
 
-def tree_links(sets: list[np.ndarray], sides: np.ndarray | None = None,
+def tree_links(sets: list[np.ndarray], known: np.ndarray | None = None,
                percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect all texts which links connect; texts already connected are not compared.
 
-    With ``sides``, only links between the two sides matter.
+    Texts of the same ``known`` part count as connected from the start.
     """
     return search_tree(np.array([len(s) for s in sets]), np.stack([point(s, GROUPS) for s in sets]),
-                       percent, lambda i, j: linked(sets[i], sets[j], percent), sides)
+                       percent, lambda i, j: linked(sets[i], sets[j], percent), known)
 
 
 def search_tree(sizes: np.ndarray, points: np.ndarray, percent: int,
                 confirm: Callable[[int, int], bool] = lambda i, j: True,
-                sides: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Connect points whose counts allow a link that ``confirm`` agrees to."""
+                known: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Connect points whose counts allow a link that ``confirm`` agrees to.
+
+    Points of the same ``known`` part are connected already.
+    """
     points = points.astype(np.int32)
     packed = np.lexsort((points[:, 1], points[:, 0], sizes))  # neighbours share a box
-    cuts = np.arange(0, len(sizes), NODE)
-    boxes = np.maximum.reduceat(points[packed], cuts)
-    smallest = sizes[packed[cuts]]
-    joined, links = np.arange(len(sizes)), []
+    levels = [(points[packed], sizes[packed])]
+    while len(levels[-1][1]) > NODE:
+        cuts = np.arange(0, len(levels[-1][1]), NODE)
+        levels.append((np.maximum.reduceat(levels[-1][0], cuts), np.minimum.reduceat(levels[-1][1], cuts)))
+    joined, links = np.arange(len(sizes)) if known is None else known.copy(), []
     for i in packed:
-        # Linked sets share at least this part of both sizes together.
-        floor = percent * (sizes[i] + smallest) / (100 + percent)
-        near = np.flatnonzero(np.minimum(boxes, points[i]).sum(1) >= floor)
-        if not len(near):
-            continue
-        rows = packed[_members(near, len(sizes))]
-        rows = rows[joined[rows] != joined[i]]
-        if sides is not None:
-            rows = rows[sides[rows] != sides[i]]
-        shared = np.minimum(points[rows], points[i]).sum(1)
-        fits = (100 + percent) * shared >= percent * (sizes[rows] + sizes[i])
-        for j in rows[fits][np.argsort(-shared[fits], kind="stable")]:
+        near = np.arange(len(levels[-1][1]))
+        for depth in range(len(levels) - 1, -1, -1):
+            counts, least = levels[depth]
+            if depth == 0:
+                near = near[joined[packed[near]] != joined[i]]
+            shared = np.minimum(counts[near], points[i]).sum(1)
+            # Linked sets share at least this part of both sizes together.
+            fits = (100 + percent) * shared >= percent * (least[near] + sizes[i])
+            near, shared = near[fits], shared[fits]
+            if depth:
+                near = (near[:, None] * NODE + np.arange(NODE)).ravel()
+                near = near[near < len(levels[depth - 1][1])]
+        for j in packed[near[np.argsort(-shared, kind="stable")]]:
             if joined[j] != joined[i] and confirm(i, j):
                 links.append((int(i), int(j)))
                 joined[joined == joined[j]] = joined[i]
@@ -169,11 +175,6 @@ def all_pairs(sizes: np.ndarray, points: np.ndarray, percent: int) -> np.ndarray
     return np.argwhere(np.triu((100 + percent) * shared >= percent * (sizes[:, None] + sizes), 1))
 
 
-def _members(boxes: np.ndarray, n: int) -> np.ndarray:
-    at = (boxes[:, None] * NODE + np.arange(NODE)).ravel()
-    return at[at < n]
-
-
 def _sets(text: Column, words: int) -> Column:
     def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
@@ -197,11 +198,11 @@ def _digest(hashes: np.ndarray) -> np.int64:
 
 
 def _cell_members(texts: DataFrame, parts: int, words: int, percent: int) -> DataFrame:
-    """``cell, node``: the set digests in every cell that holds different sets.
+    """``cell, node, leaves``: the set digests in every cell that holds different sets.
 
     Cells are dealt by their hash to ``parts`` tasks, packed, each with a share of every text's
     cells; a cell that very many texts share adds one entry a text to a single task. Cells with
-    the same members are one. A cell of very many sets becomes one for every two of its leaves.
+    the same members are one. ``leaves`` is the number of parts in which a cell can be searched.
     """
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells, held, own = Cells(percent), 0, []
@@ -239,22 +240,43 @@ def _cell_members(texts: DataFrame, parts: int, words: int, percent: int) -> Dat
         _, first = np.unique(lists, return_index=True)
         kept = np.zeros(len(starts), bool)
         kept[first] = True
-        small = np.repeat(kept & (counts > 1) & (counts <= LEAF_TEXTS), counts)
-        out = [pd.DataFrame({"cell": np.repeat(lists, counts)[small], "node": nodes[small]})]
-        for k in np.flatnonzero(kept & (counts > LEAF_TEXTS)):
-            held = nodes[starts[k] : starts[k] + counts[k]]
-            leaves = int(-(-counts[k] // LEAF_TEXTS))
-            leaf = (mix(held.view(np.uint64)) % np.uint64(leaves)).astype(np.int64)
-            for low in range(leaves):
-                for high in range(low, leaves):
-                    tag = mix(lists[k : k + 1].view(np.uint64) + np.uint64(low * leaves + high + 1))
-                    out.append(pd.DataFrame({"cell": tag.view(np.int64)[0],
-                                             "node": held[(leaf == low) | (leaf == high)]}))
-        return pd.concat(out)
+        several = np.repeat(kept & (counts > 1), counts)
+        return pd.DataFrame({"cell": np.repeat(lists, counts)[several], "node": nodes[several],
+                             "leaves": np.repeat(-(-counts // LEAF_TEXTS), counts)[several]})
 
     packs = texts.select(F.col("text").cast("binary").alias("text")).mapInPandas(
         dealt, "part int, nodes binary, cells binary")
-    return packs.groupBy("part").applyInPandas(met, "cell long, node long").distinct()
+    return packs.groupBy("part").applyInPandas(met, "cell long, node long, leaves int").distinct()
+
+
+def _first_meetings() -> Column:
+    """The leaves in which a text of a group (``node, leaves``) is compared.
+
+    That is one leaf, but a few texts of every group sit in all its leaves. Through them the leaves of
+    a family of near copies connect, so the rows of a group grow with its texts and not their square.
+    """
+    leaf = F.pmod(F.xxhash64("node"), F.col("leaves")).cast("int")
+    everywhere = F.pmod(F.xxhash64(F.lit("everywhere"), "node"), F.col("leaves") * LEAF_GUESTS) == 0
+    return F.when(everywhere, F.sequence(F.lit(0), F.col("leaves") - 1)).otherwise(F.array(leaf))
+
+
+def _later_meetings(members: DataFrame, group: str, limit: int) -> DataFrame:
+    """``members`` (``group, node, part, weight, leaves``) with their second ``meetings``.
+
+    ``part`` is what a text is connected to so far. In every group, all texts outside the heaviest part
+    meet all texts; groups that are one part already are left out.
+    """
+    parts = members.groupBy(group, "part").agg(F.sum("weight").alias("held"))
+    rest = (parts.groupBy(group).agg(F.max(F.struct("held", "part")).alias("main"), F.sum("held").alias("total"))
+            .select(group, F.col("main.part").alias("main"),
+                    F.ceil((F.col("total") - F.col("main.held")) / limit).cast("int").alias("askers"))
+            .where("askers > 0"))
+    leaf = F.pmod(F.xxhash64("node"), F.col("leaves")).cast("int")
+    asker = F.pmod(F.xxhash64(F.lit("asker"), "node"), F.col("askers")).cast("int")
+    answers = F.transform(F.sequence(F.lit(0), F.col("askers") - 1), lambda a: leaf * F.col("askers") + a)
+    asks = F.transform(F.sequence(F.lit(0), F.col("leaves") - 1), lambda b: b * F.col("askers") + asker)
+    both = F.when(F.col("part") == F.col("main"), answers).otherwise(F.array_union(answers, asks))
+    return members.join(rest, group).withColumn("meetings", both).drop("main", "askers")
 
 
 def _possible_links(entries: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
@@ -268,7 +290,8 @@ def _possible_links(entries: DataFrame, firsts: DataFrame, percent: int) -> Data
         cells = np.concatenate(rows["cells"].to_list())
         order = np.argsort(cells, kind="stable")
         cuts = np.flatnonzero(np.diff(cells[order])) + 1
-        joined, found = list(range(len(rows))), []
+        joined, found = pd.factorize(rows["part"])[0], []
+        joined = np.unique(joined, return_index=True)[1][joined].tolist()  # a part's first row stands for it
 
         def top(i: int) -> int:
             while joined[i] != i:
@@ -276,12 +299,16 @@ def _possible_links(entries: DataFrame, firsts: DataFrame, percent: int) -> Data
             return i
 
         for held in np.split(at[order], cuts):
-            if len({top(i) for i in held.tolist()}) == 1:
+            known = np.array([top(i) for i in held.tolist()])
+            if (known == known[0]).all():
                 continue
             groups = min(len(points[i]) for i in held)
             coarse = np.stack([points[i].reshape(-1, groups).sum(0, dtype=np.int32) for i in held])
-            search = all_pairs if len(held) <= 2 * NODE else search_tree
-            for i, j in search(sizes[held], coarse, percent):
+            if len(held) <= 2 * NODE:
+                pairs = all_pairs(sizes[held], coarse, percent)
+            else:
+                pairs = search_tree(sizes[held], coarse, percent, known=known)
+            for i, j in pairs:
                 i, j = top(int(held[i])), top(int(held[j]))
                 if i != j:
                     joined[i] = j
@@ -290,10 +317,46 @@ def _possible_links(entries: DataFrame, firsts: DataFrame, percent: int) -> Data
 
     dealt = (entries.groupBy(F.pmod("cell", F.lit(tasks)).alias("task"), "node")
              .agg(F.collect_list("cell").alias("cells")))
-    return (dealt.join(firsts.select(F.col("digest").alias("node"), "id", "n", "point"), "node")
+    return (dealt.join(firsts.select(F.col("digest").alias("node"), "id", "n", "point", "part"), "node")
             .groupBy("task").applyInPandas(links, "a long, b long"))
 
 
+def _possible_components(entries: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """``node, component``: ids connected by links that fine points allow."""
+    split = F.when(F.col("leaves") == 1, F.col("cell")).otherwise(F.xxhash64("cell", "meeting"))
+    meet = lambda rows: stored(rows.withColumn("meeting", F.explode("meetings")).select(split.alias("cell"), "node"),
+                               "cell-meetings")
+    large = entries.where("leaves > 1")
+    if large.isEmpty():
+        return components(_possible_links(entries, firsts.withColumn("part", F.col("id")), percent))
+    met = components(_possible_links(meet(entries.withColumn("meetings", _first_meetings())),
+                                     firsts.withColumn("part", F.col("id")), percent))
+    firsts = stored(firsts.join(met, F.col("id") == F.col("node"), "left")
+                    .select(*firsts.columns, F.coalesce("component", "id").alias("part")), "set-parts")
+    members = large.join(firsts.select(F.col("digest").alias("node"), "part"), "node").withColumn("weight", F.lit(1))
+    more = _possible_links(meet(_later_meetings(members, "cell", LEAF_TEXTS)), firsts, percent)
+    return components(met.toDF("a", "b").union(more))
+
+
+def _verified_links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: links between the whole sets of ``members`` (``node, component, part, meetings``)."""
+    members = members.select("node", "component", "part", "meetings")
+    size = members.agg(F.sum(40 + 4 * F.size("meetings"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        members = F.broadcast(members)
+    sets = texts.join(members, texts["id"] == members["node"]).dropDuplicates(["id"]).select(
+        "id", "component", "part", "meetings", _sets(F.col("text"), words).alias("set"))
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        ids, known = rows["id"].to_numpy(), pd.factorize(rows["part"])[0]
+        found = tree_links([np.frombuffer(s, np.uint64) for s in rows["set"]], known, percent)
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"])
+
+    return (sets.select("id", "component", "part", "set", F.explode("meetings").alias("meeting"))
+            .groupBy("component", "meeting").applyInPandas(links, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Per row of ``docs``: ``key``, ``n_shingles`` and ``component_id``.
@@ -313,31 +376,22 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     total = with_id.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     entries = stored(_cell_members(texts.where("id is not null"), total // CELLS_A_TASK + 1, words, percent),
                      "cell-members")
-    met = components(_possible_links(entries, firsts, percent))
+    met = _possible_components(entries, firsts, percent)
 
-    members = stored(met.join(firsts.select(F.col("id").alias("node"), "n"), "node"), "members")
-    cut = (members.groupBy("component").agg(F.sum("n").alias("total"), F.count("*").alias("texts"))
+    members = stored(met.join(firsts.select(F.col("id").alias("node"), F.col("n").alias("weight")), "node"), "members")
+    cut = (members.groupBy("component").agg(F.sum("weight").alias("total"), F.count("*").alias("texts"))
            .where("texts > 1")
            .select("component", F.ceil(F.col("total") / LEAF_SHINGLES).cast("int").alias("leaves")))
-    members = (members.join(cut, "component")
-               .withColumn("leaf", F.pmod(F.xxhash64("node"), F.col("leaves")).cast("int")))
-    if members.count() <= BROADCAST_ROWS:
-        members = F.broadcast(members)
-    sets = texts.join(members, texts["id"] == members["node"]).dropDuplicates(["id"]).select(
-        "id", "component", "leaf", "leaves", _sets(F.col("text"), words).alias("set"))
-
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
-        ids, leaf = rows["id"].to_numpy(), rows["leaf"].to_numpy()
-        sides = leaf if rows["low"].iloc[0] != rows["high"].iloc[0] else None
-        found = tree_links([np.frombuffer(s, np.uint64) for s in rows["set"]], sides, percent)
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in found], columns=["a", "b"])
-
-    # Every two leaves of a component meet in one group, and every leaf meets itself.
-    paired = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaves") - 1))).select(
-        "id", "component", "leaf", "set", F.least("leaf", "other").alias("low"),
-        F.greatest("leaf", "other").alias("high"))
-    joined = components(paired.groupBy("component", "low", "high").applyInPandas(links, "a long, b long"))
+    members = stored(members.join(cut, "component"), "leaf-members")
+    joined = components(_verified_links(texts, members.withColumn("part", F.col("node"))
+                                        .withColumn("meetings", _first_meetings()), words, percent))
+    large = members.where("leaves > 1")
+    if not large.isEmpty():
+        parts = joined.select("node", F.col("component").alias("joined"))
+        large = large.join(parts, "node", "left").withColumn("part", F.coalesce("joined", "node"))
+        later = stored(_later_meetings(large, "component", LEAF_SHINGLES), "later-meetings")
+        if not later.isEmpty():
+            joined = components(joined.toDF("a", "b").union(_verified_links(texts, later, words, percent)))
 
     classes = firsts.join(joined, firsts["id"] == joined["node"], "left").select(
         "n", "digest", F.coalesce("component", "id").alias("component"))

@@ -5,9 +5,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from staffwatch.llm.components import components
-from staffwatch.llm.jaccard import PERCENT, Cells, linked, near_duplicates, shingles, tree_links
+from staffwatch.llm.jaccard import PERCENT, Cells, _first_meetings, _later_meetings, linked, near_duplicates, shingles, tree_links
 from staffwatch.llm.wordhash import CHUNK, word_hashes
 
 
@@ -76,6 +77,7 @@ def test_tree_connects_what_all_pairs_connect():
 def test_groups_equal_a_comparison_of_every_pair(spark, monkeypatch):
     monkeypatch.setattr("staffwatch.llm.jaccard.LEAF_SHINGLES", 2000)  # so that leaves must meet
     monkeypatch.setattr("staffwatch.llm.jaccard.CELLS_A_TASK", 500)
+    monkeypatch.setattr("staffwatch.llm.jaccard.LEAF_TEXTS", 3)
     rng, texts = random.Random(5), {}
     for _ in range(25):
         base = [f"w{rng.random()}" for _ in range(rng.choice([1, 2, 3, 12, 40, 200, 600]))]
@@ -92,6 +94,18 @@ def test_groups_equal_a_comparison_of_every_pair(spark, monkeypatch):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_of_a_large_family_grow_with_its_texts(spark):
+    for leaves in (10, 40):
+        family = spark.range(leaves * 100).selectExpr("id node", f"{leaves} leaves", "0 component", "1 weight",
+                                                      "if(id < 30, id, 99) part")
+        first = family.select(F.explode(_first_meetings()).alias("m")).groupBy("m").count().toPandas()["count"]
+        assert len(first) == leaves and first.sum() < 1.2 * leaves * 100 and first.max() < 200
+        later = _later_meetings(family, "component", 100).select("part", F.explode("meetings").alias("m")).toPandas()
+        assert len(later) == leaves * 100 + 30 * leaves - 30
+        assert (later[later["part"] < 30].groupby("m")["part"].nunique() == 30).all()
+        assert _later_meetings(family.withColumn("part", F.lit(1)), "component", 100).isEmpty()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 199)]
     got = components(spark.createDataFrame(edges, "a long, b long")).collect()
