@@ -72,8 +72,10 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids:
     """The ``k`` best vectors of each query that reach its floor; ties go to the smaller id."""
     centre = vectors.mean(0)
     radius = np.linalg.norm(vectors - centre, axis=1).max()
-    reach = queries @ centre + np.linalg.norm(queries, axis=1) * radius
-    able = np.flatnonzero(reach >= floors - 1e-9)
+    lengths = np.linalg.norm(queries, axis=1)
+    # Products computed in another order differ by far less than this.
+    slack = 1e-12 * lengths * np.linalg.norm(vectors, axis=1).max()
+    able = np.flatnonzero(queries @ centre + lengths * radius >= floors - slack)
     parts = []
     for some in np.array_split(able, len(able) * len(ids) // (1 << 21) + 1):
         near = queries[some] @ vectors.T
@@ -81,7 +83,7 @@ def nearest(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids:
         least = floors[some]
         if len(ids) > k:
             least = np.maximum(least, np.partition(near, -k, axis=1)[:, -k])
-        q, v = np.nonzero(near >= np.maximum(least, -1e300)[:, None] - 1e-9)
+        q, v = np.nonzero((near >= (least - slack[some])[:, None]) & (near > -np.inf))
         # The product above may differ in the last bits between equal vectors; this one cannot.
         score = np.concatenate([(queries[some[q[a : a + 65536]]] * vectors[v[a : a + 65536]]).sum(1)
                                 for a in range(0, max(len(q), 1), 65536)])

@@ -1,8 +1,9 @@
 """Nearest neighbours against a scan of all pairs, and the curve's own properties."""
 
 import numpy as np
+import pytest
 
-from staffwatch.llm.neighbours import hilbert_keys, search
+from staffwatch.llm.neighbours import hilbert_keys, nearest, search
 
 
 def test_consecutive_keys_are_neighbouring_cells():
@@ -37,3 +38,20 @@ def test_few_rows(spark):
     assert [tuple(r) for r in search(table, "vec_id = 0").orderBy("rank").collect()] == [(0, 1, 2, 0.5), (0, 2, 1, -1.0)]
     assert search(table.limit(1), "true").count() == 0
     assert search(table.limit(0), "true").count() == 0
+
+
+@pytest.mark.parametrize("length", [1e-6, 1.0, 8e4, 1e6])
+def test_vectors_of_any_length_keep_all_their_neighbours(length):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(0, length, (3000, 64))
+    vectors[1000:1040] = vectors[5]  # equal scores at the floor
+    ids, asked, exact = np.arange(3000), np.arange(0, 3000, 15), []
+    for q in asked:
+        score = (vectors[q] * vectors).sum(1)
+        score[q] = -np.inf
+        exact.append(np.lexsort((ids, -score))[:20])
+    floors = np.array([(vectors[q] * vectors[best[-1]]).sum() for q, best in zip(asked, exact, strict=True)])
+    blocks = [nearest(asked, vectors[asked], floors, ids[a : a + 500], vectors[a : a + 500], 20) for a in range(0, 3000, 500)]
+    for q, best in zip(asked, exact, strict=True):
+        found = np.concatenate([b[b["query_id"] == q][["score", "vec_id"]].to_numpy() for b in blocks])
+        assert found[np.lexsort((found[:, 1], -found[:, 0]))][:20, 1].tolist() == best.tolist()
