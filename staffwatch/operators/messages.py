@@ -109,33 +109,38 @@ def message_quarantine(feed: DataFrame) -> DataFrame:
 
 
 def lexicon(words: DataFrame) -> DataFrame:
-    """Vocabulary words with a flag for those also on the reserved list."""
-    vocab = words.where(F.col("word_list") == "vocab").select(F.col("word").alias("token"))
-    marked = (words.where(F.col("word_list") == "marked")
-              .select(F.col("word").alias("token"), F.lit(True).alias("marked")))
-    return (vocab.join(marked, "token", "left")
-            .select("token", F.coalesce("marked", F.lit(False)).alias("marked"))
-            .where(F.col("token") != ""))
+    """Vocabulary words with a flag for those also on the reserved list.
+
+    The two lists meet in one aggregate, not in a join: Spark takes a join to be as large as the product
+    of its sides, and would then shuffle every word of every message instead of broadcasting the lexicon.
+    """
+    both = words.where(F.col("word") != "").groupBy(F.col("word").alias("token")).agg(
+        F.bool_or(F.col("word_list") == "vocab").alias("known"),
+        F.bool_or(F.col("word_list") == "marked").alias("marked"))
+    return both.where("known").select("token", "marked")
 
 
 def flag_messages(messages: DataFrame, words: DataFrame) -> DataFrame:
     """Known words of each message in order of first appearance, and the reserved-word flag.
 
     Tokens are matched exactly against the vocabulary; Spark broadcasts the word list if its
-    size in bytes allows. A reserved word outside the vocabulary never flags.
+    size in bytes allows. A reserved word outside the vocabulary never flags. Of a message's rows,
+    one per token, only the first carries the message itself, and only known tokens keep theirs.
     """
-    toks = messages.select(*MESSAGE_COLUMNS,
-                           F.posexplode_outer(tokens(F.col("message"))).alias("pos", "token"))
-    hits = toks.join(lexicon(words), "token", "left")
-    known = F.when(F.col("marked").isNotNull(), F.struct("pos", "token"))
+    toks = messages.select(*MESSAGE_COLUMNS, F.posexplode_outer(
+        F.array_distinct(tokens(F.col("message")))).alias("pos", "token"))
+    is_first, is_known = F.coalesce(F.col("pos") == 0, F.lit(True)), F.col("marked").isNotNull()
+    body = F.struct("ts", "sender", "receiver", "message")
+    hits = toks.join(lexicon(words), "token", "left").where(is_first | is_known).select(
+        *RECORD_KEY, F.when(is_first, body).alias("_body"),
+        F.when(is_known, F.struct("pos", "token")).alias("_known"), "marked")
     agg = hits.groupBy(*RECORD_KEY).agg(
-        F.first("ts").alias("ts"), F.first("sender").alias("sender"),
-        F.first("receiver").alias("receiver"), F.first("message").alias("message"),
-        F.array_sort(F.collect_list(known)).alias("_known"),
+        F.first("_body", ignorenulls=True).alias("_body"),
+        F.array_sort(F.collect_list("_known")).alias("_known"),
         F.max(F.coalesce("marked", F.lit(False))).alias("_flag"))
-    words_col = F.array_distinct(F.transform("_known", lambda s: s["token"]))
+    words_col = F.transform("_known", lambda s: s["token"])
     flag = F.when(F.col("_flag"), F.lit("Yes")).otherwise(F.lit("No"))
-    return agg.select(*MESSAGE_COLUMNS, words_col.alias("words"), flag.alias("is_flagged"))
+    return agg.select(*RECORD_KEY, "_body.*", words_col.alias("words"), flag.alias("is_flagged"))
 
 
 def flagged_only(flagged: DataFrame) -> DataFrame:
