@@ -206,16 +206,28 @@ def monthly_counts(strikes: DataFrame, as_of) -> DataFrame:
 
 
 def monthly_counts_from_months(per_month: DataFrame, as_of) -> DataFrame:
-    traj = trajectory_from_months(per_month, as_of)
-    total = F.sum("n").over(Window.partitionBy("emp_id"))
-    last = traj.select("*", total.alias("_total"),
-                       F.max("m").over(Window.partitionBy("emp_id")).alias("_end_m"))
-    last = last.where(F.col("m") == F.col("_end_m"))
-    deactivated = F.col("deact_no").isNotNull()
-    cnt = F.when(deactivated, F.lit(DEACTIVATION_STRIKES) + F.col("_total") - F.col("deact_no")) \
-        .otherwise(F.col("end_cnt"))
-    return last.select("emp_id", cnt.cast("int").alias("strike_cnt"),
-                       F.when(deactivated, "INACTIVE").otherwise("ACTIVE").alias("status"))
+    """Live count and status at ``as_of`` from strike counts per (employee, month).
+
+    An employee's months with strikes are folded in one row, whose length the calendar bounds: each month
+    start since the month before takes one strike off, but never below 0 nor after a deactivation.
+    """
+    months = per_month.groupBy("emp_id").agg(F.array_sort(F.collect_list(F.struct("m", "n"))).alias("months"))
+
+    def cooled(state, m):
+        left = F.greatest(F.lit(0).cast("long"), state["cnt"] - (m - state["m"]))
+        return F.when(state["dead"], state["cnt"]).otherwise(left)
+
+    def add(state, month):
+        cnt = cooled(state, month["m"]) + month["n"]
+        return F.struct(cnt.alias("cnt"), month["m"].cast("long").alias("m"),
+                        (state["dead"] | (cnt >= DEACTIVATION_STRIKES)).alias("dead"))
+
+    start = F.struct(F.lit(0).cast("long").alias("cnt"), F.col("months")[0]["m"].cast("long").alias("m"),
+                     F.lit(False).alias("dead"))
+    last = months.select("emp_id", F.aggregate("months", start, add).alias("last"))
+    end = F.greatest(F.col("last.m"), month_index_of_ts(_ts(as_of)).cast("long"))
+    return last.select("emp_id", cooled(F.col("last"), end).cast("int").alias("strike_cnt"),
+                       F.when(F.col("last.dead"), "INACTIVE").otherwise("ACTIVE").alias("status"))
 
 
 def monthly_ledger(history: DataFrame, strikes: DataFrame, as_of) -> DataFrame:
