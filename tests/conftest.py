@@ -28,3 +28,12 @@ def tables(request):
     if not os.path.isdir(root):
         pytest.skip(f"no tables at {root}")
     return root
+
+
+@pytest.fixture
+def low_broadcast_threshold(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "256k")
+    yield
+    spark.conf.set(key, before)

@@ -25,14 +25,8 @@ def test_matches_sql(spark, tables, name, sql):
     assert_same(getattr(messages, name)(spark, tables), duck(tables), sql)
 
 
-def test_flagging_broadcasts_the_lexicon_under_a_low_threshold(spark, tables):
+@pytest.mark.parametrize("job", ["message_flag", "missed_reserved_words"])
+def test_word_lists_are_broadcast_under_a_low_threshold(spark, tables, low_broadcast_threshold, job):
     """Else every word of every message is shuffled."""
-    from staffwatch.plans import messages as plans
-
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")
-    try:
-        plan = plans.flagged(spark, tables)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert "BroadcastHashJoin [token" in plan and "SortMergeJoin" not in plan
+    plan = getattr(messages, job)(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
