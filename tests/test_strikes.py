@@ -1,7 +1,11 @@
+import datetime as dt
+
 import pytest
 
 from oracle import assert_same, duck
-from staffwatch.plans import strikes, strikes_sql
+from staffwatch.operators import strikes as ops
+from staffwatch.plans import messages, strikes, strikes_sql
+from staffwatch.sources.feeds import read_table
 
 JOBS = [
     ("ledger_seed", strikes_sql.LEDGER_SEED_SQL),
@@ -28,3 +32,18 @@ JOBS = [
 @pytest.mark.parametrize("name,sql", JOBS, ids=[j[0] for j in JOBS])
 def test_matches_sql(spark, tables, name, sql):
     assert_same(getattr(strikes, name)(spark, tables), duck(tables), sql)
+
+
+def test_strikes_are_found_without_shuffling_words(spark, tables, low_broadcast_threshold):
+    records, words = read_table(spark, tables, "message_feed"), messages.words(spark, tables)
+    plan = ops.strikes_in(records, words)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_months_without_strikes_take_no_row(spark, tables):
+    """The live count folds the months that have strikes, however many years lie between."""
+    months = spark.createDataFrame([(1, 0, 12, 0), (1, 600, 2, 0), (2, 0, 9, 0), (2, 2, 3, 0), (2, 600, 2, 0),
+                                    (3, 0, 3, 0), (3, 600, 2, 0)], "emp_id long, m long, n long, n_at_start long")
+    counts = ops.monthly_counts_from_months(months, dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc))
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in counts.collect()} == {(1, 14, "INACTIVE"), (2, 12, "INACTIVE"), (3, 1, "ACTIVE")}
