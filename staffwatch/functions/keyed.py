@@ -36,6 +36,20 @@ def pick_first(df: DataFrame, keys: list[str], order: list[Column], values: list
     return out.select(*keys, *[F.col(f"_best.{v}").alias(v) for v in values])
 
 
+# A task of a large shuffle takes about this many rows, so that its sorts fit in memory.
+ROWS_PER_TASK = 200_000
+
+
+def in_bounded_tasks(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Hash-partition the about ``rows`` rows of ``df`` by ``keys`` when one round of tasks would hold too many.
+
+    Spark merges shuffle partitions by their compressed size until about one per core is left. The rows of
+    a task, and the memory that its sorts take, would then grow with the table.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    return df.repartition(tasks, *keys) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
+
+
 def calendar_broadcast(dates: DataFrame) -> DataFrame:
     """Broadcast a table with one row per calendar date.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwatch.functions.dates import utc_date
+from staffwatch.functions.keyed import in_bounded_tasks
 from staffwatch.functions.text import (MESSAGE_JSON, decode_utf8, digits_to_long, is_json_object, is_json_strings,
                                        tokens)
 
@@ -77,9 +78,11 @@ def by_record(feed: DataFrame) -> DataFrame:
 
     This is the one shuffle of the message table: decoding then runs spread over all
     tasks (a topic partition's file may be a single split), the deduplication finds its
-    rows already co-located, and the later per-message steps keep the partitioning.
+    rows already co-located, and the later per-message steps keep the partitioning. These sort a row
+    per word, so a large topic is dealt to more tasks instead of larger ones.
     """
-    return feed.select(*RECORD_KEY, "ts", "payload").repartition(*RECORD_KEY)
+    records = feed.select(*RECORD_KEY, "ts", "payload").repartition(*RECORD_KEY)
+    return in_bounded_tasks(records, feed.count(), *RECORD_KEY)
 
 
 def spread(feed: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
+from staffwatch.functions import keyed
+from staffwatch.operators import messages as ops
 from staffwatch.plans import messages, messages_sql
 
 JOBS = [
@@ -30,3 +33,12 @@ def test_word_lists_are_broadcast_under_a_low_threshold(spark, tables, low_broad
     """Else every word of every message is shuffled."""
     plan = getattr(messages, job)(spark, tables)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_large_topics_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 100)
+    # Made-up chat records.
+    feed = spark.range(4000).selectExpr("int(id % 3) AS msg_partition", "id AS msg_offset", "timestamp_seconds(id) AS ts", """
+        encode('{"sender": "' || (id + 1) || '", "receiver": "0", "message": "a b"}', 'UTF-8') AS payload""")
+    per_task = ops.parse_messages(feed).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 4000 and max(r["count"] for r in per_task) < 200
