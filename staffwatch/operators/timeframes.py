@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffwatch.functions.dates import epoch_to_date
-from staffwatch.functions.keyed import asc_key, desc_key, pick_first
+from staffwatch.functions.keyed import asc_key, desc_key, in_bounded_tasks, pick_first
 
 HISTORY_COLUMNS = ["emp_id", "designation", "start_date", "end_date", "salary", "status"]
 
@@ -103,9 +103,11 @@ def build_history(feed: DataFrame) -> DataFrame:
 
     Rows are hash-partitioned by employee once; the per-(employee, start) pick and the
     per-employee chaining window both accept that partitioning, so the job shuffles once.
-    An employee's history is a handful of rows, so partitioning by employee cannot skew.
+    An employee's history is a handful of rows, so partitioning by employee cannot skew. What is joined
+    to the history by employee takes over its tasks, so their rows are bounded.
     """
-    return chain_periods(pick_period_rows(valid_periods(feed).repartition("emp_id")))
+    periods = in_bounded_tasks(valid_periods(feed).repartition("emp_id"), feed.count(), "emp_id")
+    return chain_periods(pick_period_rows(periods))
 
 
 def merge_history_picks(stored_picks: DataFrame, batch_feed: DataFrame) -> DataFrame:

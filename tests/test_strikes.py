@@ -1,9 +1,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
+from staffwatch.functions import keyed
 from staffwatch.operators import strikes as ops
+from staffwatch.operators import timeframes
 from staffwatch.plans import messages, strikes, strikes_sql
 from staffwatch.sources.feeds import read_table
 
@@ -47,3 +50,16 @@ def test_months_without_strikes_take_no_row(spark, tables):
     counts = ops.monthly_counts_from_months(months, dt.datetime(2020, 2, 1, tzinfo=dt.timezone.utc))
     assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in counts.collect()} == {(1, 14, "INACTIVE"), (2, 12, "INACTIVE"), (3, 1, "ACTIVE")}
+
+
+def rows_per_task(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_large_histories_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 100)
+    feed = spark.range(4000).selectExpr(
+        "id AS emp_id", "'Clerk' AS designation", "1704067200L AS start_date", "CAST(NULL AS long) AS end_date",
+        "1000L AS salary", "date'2024-01-01' AS landed_on", "'a.csv' AS file_name", "id AS seq")
+    per_task = rows_per_task(timeframes.build_history(feed))
+    assert sum(per_task) == 4000 and max(per_task) < 200
