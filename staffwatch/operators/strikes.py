@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from staffwatch.functions.dates import (MICROS_PER_DAY, as_utc, lit_utc, month_index, month_index_of_ts,
                                         month_start_of_index, utc_date, utc_midnight)
+from staffwatch.functions.keyed import in_bounded_tasks
 from staffwatch.functions.salary import (DEACTIVATION_STRIKES, LADDER_COLUMNS, gross_up_sql,
                                          ladder_columns, settle_changes)
 from staffwatch.operators import headcount
@@ -62,10 +63,11 @@ def number_strikes(strikes: DataFrame, bucket_seconds: int = NUMBERING_BUCKET_SE
     A plain row_number over the employee would sort all of a hot sender's strikes in one
     task. Instead strikes are counted per (employee, time bucket) — a map-side-combined
     aggregate — the counts of earlier buckets are summed per employee over that small table,
-    and each strike's number is that offset plus its position inside its bucket.
+    and each strike's number is that offset plus its position inside its bucket. ``strikes`` are read
+    several times, so they should be stored.
     """
     bucket = F.floor(F.unix_micros("strike_time") / F.lit(bucket_seconds * 1_000_000))
-    s = strikes.withColumn("_bucket", bucket)
+    s = in_bounded_tasks(strikes.withColumn("_bucket", bucket), strikes.count(), "emp_id", "_bucket")
     counts = s.groupBy("emp_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("emp_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("emp_id", "_bucket",
@@ -206,28 +208,41 @@ def monthly_counts(strikes: DataFrame, as_of) -> DataFrame:
 
 
 def monthly_counts_from_months(per_month: DataFrame, as_of) -> DataFrame:
-    """Live count and status at ``as_of`` from strike counts per (employee, month).
+    """Live count and status at ``as_of`` from strike counts per (employee, month)."""
+    last = folded_months(per_month)
+    end = F.greatest(F.col("last.m"), month_index_of_ts(_ts(as_of)).cast("long"))
+    return last.select("emp_id", _cooled(F.col("last"), end).cast("int").alias("strike_cnt"),
+                       F.when(F.col("last.deact_no").isNotNull(), "INACTIVE").otherwise("ACTIVE").alias("status"))
+
+
+def _cooled(state, m):
+    """The count right after the start of month ``m``, from the ``state`` at the end of an earlier one."""
+    left = F.greatest(F.lit(0).cast("long"), state["cnt"] - (m - state["m"]))
+    return F.when(state["deact_no"].isNotNull(), state["cnt"]).otherwise(left)
+
+
+def folded_months(per_month: DataFrame) -> DataFrame:
+    """The state of each employee at the end of its last month with strikes, as a struct ``last``.
 
     An employee's months with strikes are folded in one row, whose length the calendar bounds: each month
     start since the month before takes one strike off, but never below 0 nor after a deactivation.
+
+    Fields: cnt (live count), m (month index), total (all strikes so far) and deact_no (the number of the
+    strike that first brought the count to 10, null if none).
     """
     months = per_month.groupBy("emp_id").agg(F.array_sort(F.collect_list(F.struct("m", "n"))).alias("months"))
 
-    def cooled(state, m):
-        left = F.greatest(F.lit(0).cast("long"), state["cnt"] - (m - state["m"]))
-        return F.when(state["dead"], state["cnt"]).otherwise(left)
-
     def add(state, month):
-        cnt = cooled(state, month["m"]) + month["n"]
-        return F.struct(cnt.alias("cnt"), month["m"].cast("long").alias("m"),
-                        (state["dead"] | (cnt >= DEACTIVATION_STRIKES)).alias("dead"))
+        before = _cooled(state, month["m"])
+        cnt = before + month["n"]
+        hit = F.when(cnt >= DEACTIVATION_STRIKES, state["total"] + F.lit(DEACTIVATION_STRIKES).cast("long") - before)
+        return F.struct(cnt.alias("cnt"), month["m"].cast("long").alias("m"), (state["total"] + month["n"]).alias("total"),
+                        F.coalesce(state["deact_no"], hit).alias("deact_no"))
 
-    start = F.struct(F.lit(0).cast("long").alias("cnt"), F.col("months")[0]["m"].cast("long").alias("m"),
-                     F.lit(False).alias("dead"))
-    last = months.select("emp_id", F.aggregate("months", start, add).alias("last"))
-    end = F.greatest(F.col("last.m"), month_index_of_ts(_ts(as_of)).cast("long"))
-    return last.select("emp_id", cooled(F.col("last"), end).cast("int").alias("strike_cnt"),
-                       F.when(F.col("last.dead"), "INACTIVE").otherwise("ACTIVE").alias("status"))
+    zero = F.lit(0).cast("long")
+    start = F.struct(zero.alias("cnt"), F.col("months")[0]["m"].cast("long").alias("m"), zero.alias("total"),
+                     F.lit(None).cast("long").alias("deact_no"))
+    return months.select("emp_id", F.aggregate("months", start, add).alias("last"))
 
 
 def monthly_ledger(history: DataFrame, strikes: DataFrame, as_of) -> DataFrame:
@@ -237,8 +252,8 @@ def monthly_ledger(history: DataFrame, strikes: DataFrame, as_of) -> DataFrame:
 
 def deactivations(strike_log_df: DataFrame) -> DataFrame:
     """Employees whose monthly-cooldown count ever reaches 10, and the strike that did it."""
-    traj = monthly_trajectory(strike_log_df, None)
-    hits = traj.where(F.col("m") == F.col("deact_m")).select("emp_id", F.col("deact_no").alias("strike_no"))
+    hits = folded_months(strikes_per_month(strike_log_df)).where(F.col("last.deact_no").isNotNull()).select(
+        "emp_id", F.col("last.deact_no").cast("int").alias("strike_no"))
     return (hits.join(strike_log_df.select("emp_id", "strike_no", "strike_time"),
                       ["emp_id", "strike_no"])
             .select("emp_id", F.col("strike_time").alias("deactivated_at"), "strike_no"))

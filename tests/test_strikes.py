@@ -63,3 +63,14 @@ def test_large_histories_take_more_tasks_not_larger_ones(spark, monkeypatch):
         "1000L AS salary", "date'2024-01-01' AS landed_on", "'a.csv' AS file_name", "id AS seq")
     per_task = rows_per_task(timeframes.build_history(feed))
     assert sum(per_task) == 4000 and max(per_task) < 200
+
+
+def test_many_strikes_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 100)
+    strikes_df = spark.range(4000).selectExpr("0 AS msg_partition", "id AS msg_offset", "id % 400 AS emp_id",
+                                              "timestamp_seconds(1704067200 + id * 60) AS strike_time")
+    numbered = ops.number_strikes(strikes_df)
+    per_task = rows_per_task(numbered)
+    assert sum(per_task) == 4000 and max(per_task) < 250
+    hits = ops.deactivations(numbered).collect()
+    assert len(hits) == 400 and {r.strike_no for r in hits} == {10}
